@@ -10,9 +10,21 @@ write zones or keep stream progress do so under the session's lake root (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from parley.operators import cleaning, conversations, threads
-from parley.session import ensure_utc, lake_root
+from pyspark.sql import functions as F
+
+from parley.operators import (
+    activity,
+    cleaning,
+    conversations,
+    graph,
+    landings,
+    models,
+    quality,
+    sketches,
+    threads,
+    timelines,
+)
+from parley.session import ensure_utc, lake_root, run_dir
 from parley.sources import inputs
 from parley.sources.tables import Zones, append_table, create_zone_tables
 
@@ -82,8 +94,6 @@ def conversation_summary(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     zones = default_zones(spark)
     create_zone_tables(spark, zones)
-    from parley.session import run_dir
-
     out = run_dir(spark, "conversation_summary")
     conversation_summary_rows(spark, folder).write.parquet(out)
     rows = spark.read.parquet(out)
@@ -96,3 +106,261 @@ def conversation_summary_per_order(spark: SparkSession, folder: str) -> DataFram
     return conversations.conversation_summary_per_order(
         _cleaned(spark, folder), inputs.read_orders(spark, folder)
     )
+
+
+def _per_order(spark: SparkSession, folder: str) -> DataFrame:
+    return conversations.conversation_summary_per_order(_cleaned(spark, folder), inputs.read_orders(spark, folder))
+
+
+def _thread_delays(spark: SparkSession, folder: str) -> DataFrame:
+    t = threads.thread_aggregates(_cleaned(spark, folder))
+    return t.withColumn(
+        "delay", F.when(F.col("first_agent_message").isNotNull(), threads.response_delay())
+    )
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def order_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids that are NULL or repeated in the orders feed."""
+    return quality.order_key_violations(inputs.read_orders(spark, folder))
+
+
+def city_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose feed rows name more than one city."""
+    return quality.city_code_conflicts(inputs.read_orders(spark, folder))
+
+
+def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw message rows emitted more than once, with their copy count."""
+    return quality.duplicate_message_report(inputs.read_messages(spark, folder))
+
+
+def deduplicated_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw messages with exact repeats removed."""
+    return quality.deduplicated_messages(inputs.read_messages(spark, folder))
+
+
+def raw_data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and distinct values per raw message column."""
+    return quality.raw_data_quality_profile(inputs.read_messages(spark, folder))
+
+
+def orders_without_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of the feed that never had a message."""
+    return quality.orders_without_messages(inputs.read_messages(spark, folder), inputs.read_orders(spark, folder))
+
+
+def messages_unknown_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids used by messages but missing from the feed."""
+    return quality.messages_unknown_orders(_cleaned(spark, folder), inputs.read_orders(spark, folder))
+
+
+def third_party_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages from neither the customer nor the agent, per order and sender."""
+    return quality.third_party_messages(_cleaned(spark, folder))
+
+
+def device_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and share per normalized device type."""
+    return quality.device_type_mix(inputs.read_messages(spark, folder))
+
+
+def unanswered_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders where the customer wrote and no agent ever did."""
+    return quality.unanswered_orders(_cleaned(spark, folder))
+
+
+def resolved_without_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved threads in which the agent never wrote."""
+    return quality.resolved_without_agent(threads.thread_metrics(_cleaned(spark, folder)))
+
+
+# --- activity and service levels -------------------------------------------
+
+
+def daily_conversation_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations started per day, answered, resolved and their messages."""
+    return activity.daily_conversation_volume(_per_order(spark, folder))
+
+
+def hourly_message_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per hour and sending side."""
+    return activity.hourly_message_volume(_cleaned(spark, folder))
+
+
+def agent_workload_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent and day: messages handled and sent, orders and customers."""
+    return activity.agent_workload_daily(_cleaned(spark, folder))
+
+
+def agent_daily_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent and day: threads, answered, resolved, median first response."""
+    return activity.agent_daily_scorecard(_thread_delays(spark, folder))
+
+
+def city_weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations and resolutions per city and week with subtotals and total."""
+    return activity.city_weekly_rollup(_per_order(spark, folder), inputs.read_orders(spark, folder))
+
+
+def first_response_percentiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact delay percentiles and mean per city over answered threads."""
+    return activity.first_response_percentiles_by_city(
+        threads.answered_thread_delays(_cleaned(spark, folder)), inputs.read_orders(spark, folder)
+    )
+
+
+def reassignment_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders per day handled by more than one agent."""
+    return activity.reassignment_rate_daily(_cleaned(spark, folder))
+
+
+def resolution_by_response_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolution rate per first-response speed bucket."""
+    return activity.resolution_by_response_speed(_per_order(spark, folder))
+
+
+def agent_resolution_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent: threads, answered, resolved and resolution rate."""
+    return activity.agent_resolution_rate(threads.thread_aggregates(_cleaned(spark, folder)))
+
+
+def priority_response_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Priority versus other orders: counts, answer share, median and mean delay."""
+    return activity.priority_response_comparison(_per_order(spark, folder))
+
+
+def conversation_duration_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations and messages per duration bucket."""
+    return activity.conversation_duration_buckets(_per_order(spark, folder))
+
+
+def top_agents_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the ten agents who sent the most messages, ties kept."""
+    return activity.top_agents_by_volume(activity.agent_workload_daily(_cleaned(spark, folder)))
+
+
+def slowest_first_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 slowest answered threads, ties at the cut kept."""
+    return activity.slowest_first_responses(threads.answered_thread_delays(_cleaned(spark, folder)))
+
+
+def customer_contact_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders, messages written, first and last contact."""
+    return activity.customer_contact_frequency(_cleaned(spark, folder))
+
+
+def sla_breach_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders answered too late or not at all."""
+    return activity.sla_breach_orders(_per_order(spark, folder))
+
+
+# --- timelines --------------------------------------------------------------
+
+
+def conversation_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's messages as one ordered list."""
+    return timelines.conversation_transcripts(_cleaned(spark, folder))
+
+
+def message_reply_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: answered share, mean and longest wait for an agent reply."""
+    return timelines.message_reply_gaps(_cleaned(spark, folder))
+
+
+def agent_handoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Reassignment chain of each order."""
+    return timelines.agent_handoffs(_cleaned(spark, folder))
+
+
+def conversation_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each order's chat split by long silences."""
+    return timelines.conversation_sessions(_cleaned(spark, folder))
+
+
+def concurrent_conversations_per_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak open threads per agent and day."""
+    return timelines.concurrent_conversations_per_agent(threads.thread_aggregates(_cleaned(spark, folder)))
+
+
+def open_backlog_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Open and waiting conversations at every hour boundary."""
+    return timelines.open_backlog_hourly(_per_order(spark, folder))
+
+
+def priority_escalations(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders flagged priority, with time from start to the flag."""
+    return timelines.priority_escalations(_cleaned(spark, folder))
+
+
+def repeat_contacts_within_7_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations opened within a week of the customer's previous one."""
+    return timelines.repeat_contacts_within_7_days(_cleaned(spark, folder))
+
+
+def message_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose volume departs from the same hour on the previous week."""
+    return timelines.message_volume_anomalies(_cleaned(spark, folder))
+
+
+# --- sketches, graph and models --------------------------------------------
+
+
+def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers per day."""
+    return sketches.approx_distinct_customers_daily(_cleaned(spark, folder))
+
+
+def approx_first_response_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate delay quantiles over all answered threads."""
+    return sketches.approx_first_response_quantiles(threads.answered_thread_delays(_cleaned(spark, folder)))
+
+
+def heavy_hitter_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents sending at least 1% of all messages."""
+    return sketches.heavy_hitter_agents(inputs.read_messages(spark, folder))
+
+
+def conversation_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable 1% sample of orders with their message counts."""
+    return sketches.conversation_audit_sample(inputs.read_messages(spark, folder))
+
+
+def interaction_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of customers and agents who chatted."""
+    return graph.interaction_components(inputs.read_messages(spark, folder))
+
+
+def resolution_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolution probability of held-out orders."""
+    return models.resolution_prediction(_per_order(spark, folder))
+
+
+def first_response_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's daily median first response delay per city."""
+    return models.first_response_forecast(_per_order(spark, folder))
+
+
+# --- landings ---------------------------------------------------------------
+
+
+def landed_json_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid landed records as typed message rows."""
+    return landings.landed_json_scan(inputs.read_landings(spark, folder))
+
+
+def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid landed records with the reason."""
+    return landings.landing_quarantine(inputs.read_landings(spark, folder))
+
+
+def landing_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: records, invalid records and send-time range."""
+    return landings.landing_file_stats(inputs.read_landings(spark, folder))
+
+
+def late_landing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed records that arrived over an hour late, or before their send time."""
+    return landings.late_landing_report(inputs.read_landings(spark, folder))

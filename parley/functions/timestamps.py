@@ -113,3 +113,42 @@ def to_wall_clock(instant: Column | str) -> Column:
     Relies on the UTC session time zone that every job pins.
     """
     return _as_column(instant).cast("timestamp_ntz")
+
+
+# Reference SQL (DuckDB) of the repair rule over a text column ``{col}``: the
+# same pattern, with the date checked by strptime. Used to test the Spark
+# expression against an independent engine.
+REPAIRED_TIME_SQL = r"""(CASE
+    WHEN NOT coalesce(regexp_full_match({col}, '(\d{{4}}-\d{{2}}-\d{{2}}|\d{{8}})T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})[^:T]*'), false) THEN NULL
+    WHEN TRY_CAST(substr(replace(regexp_extract({col}, '^(\d{{4}}-\d{{2}}-\d{{2}}|\d{{8}})T', 1), '-', ''), 1, 4) AS INT) < 1 THEN NULL
+    WHEN TRY_CAST(regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 1) AS INT) = 24
+     AND TRY_CAST(regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 2) AS INT) = 0
+     AND TRY_CAST(regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 3) AS INT) = 0
+      THEN try_strptime(replace(regexp_extract({col}, '^(\d{{4}}-\d{{2}}-\d{{2}}|\d{{8}})T', 1), '-', ''), '%Y%m%d') + INTERVAL 1 DAY
+    WHEN TRY_CAST(regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 1) AS INT) <= 23
+     AND TRY_CAST(regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 2) AS INT) <= 59
+     AND TRY_CAST(regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 3) AS INT) <= 59
+      THEN try_strptime(
+        replace(regexp_extract({col}, '^(\d{{4}}-\d{{2}}-\d{{2}}|\d{{8}})T', 1), '-', '')
+        || lpad(regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 1), 2, '0')
+        || lpad(regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 2), 2, '0')
+        || regexp_extract({col}, 'T(\d{{1,2}}):(\d{{1,2}}):(\d{{2}})', 3),
+        '%Y%m%d%H%M%S')
+END)"""
+
+# Reference SQL (DuckDB): a ``cleaned`` view of chat_messages with repaired
+# send times and defaulted priority, as the first CTE of other queries.
+CLEANED_MESSAGES_SQL = (
+    "WITH cleaned AS (SELECT senderDeviceType, customerId, fromId, toId, chatStartedByMessage, orderId, "
+    "coalesce(priority, false) AS priority, resolution, agentId, "
+    + REPAIRED_TIME_SQL.format(col="messageSentTime")
+    + " AS messageSentTime FROM chat_messages)"
+)
+
+# Reference SQL (DuckDB) of the send-time form of ``{col}``.
+TIMESTAMP_FORM_SQL = (
+    "(CASE WHEN {col} IS NULL THEN 'missing' WHEN "
+    + REPAIRED_TIME_SQL
+    + r" IS NULL THEN 'rejected' WHEN regexp_full_match({col}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z') "
+    "THEN 'well_formed' ELSE 'repaired' END)"
+)

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.functions.timestamps import repair_timestamp, timestamp_form, with_repaired_time
+from parley.functions.timestamps import (
+    REPAIRED_TIME_SQL,
+    TIMESTAMP_FORM_SQL,
+    repair_timestamp,
+    timestamp_form,
+    with_repaired_time,
+)
 from parley.schemas import MESSAGE_COLUMNS
 
 
@@ -55,3 +61,20 @@ def timestamp_form_profile(raw: DataFrame) -> DataFrame:
         .groupBy(timestamp_form("raw_text").alias("form"))
         .agg(F.sum("n").cast("long").alias("rows"))
     )
+
+
+# Reference SQL (DuckDB) of the reports above, over the raw table chat_messages.
+REPAIR_REPORT_SQL = (
+    "SELECT messageSentTime AS raw_text, "
+    + REPAIRED_TIME_SQL.format(col="messageSentTime")
+    + " AS repaired, count(*) AS occurrences FROM chat_messages GROUP BY messageSentTime"
+)
+
+REJECTED_TIMESTAMPS_SQL = (
+    "SELECT * FROM chat_messages WHERE " + REPAIRED_TIME_SQL.format(col="messageSentTime") + " IS NULL"
+)
+
+TIMESTAMP_FORM_PROFILE_SQL = (
+    "SELECT " + TIMESTAMP_FORM_SQL.format(col="messageSentTime") + " AS form, count(*) AS rows "
+    "FROM chat_messages GROUP BY 1"
+)

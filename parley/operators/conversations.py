@@ -25,14 +25,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.timestamps import to_wall_clock
+from parley.functions.timestamps import CLEANED_MESSAGES_SQL, to_wall_clock
 from parley.operators.threads import (
+    ROLE_AGGREGATES_SQL,
+    THREADS_SQL,
     first_message_by,
     response_delay,
     role_aggregates,
     thread_aggregates,
 )
-from parley.schemas import CONVERSATIONS
 
 
 def conform_summary(rows: DataFrame) -> DataFrame:
@@ -120,9 +121,53 @@ def conversation_summary_per_order(messages: DataFrame, orders: DataFrame) -> Da
     return conform_summary(rows)
 
 
-__all__ = [
-    "CONVERSATIONS",
-    "conform_summary",
-    "conversation_summary",
-    "conversation_summary_per_order",
-]
+
+
+# Reference SQL (DuckDB) of the thread-grain summary, written as plain joins
+# like the original statement: threads, every answered delay of the order,
+# and the (order, city) priority flag.
+CONVERSATION_SUMMARY_SQL = THREADS_SQL + """,
+delays AS (
+    SELECT orderId, date_diff('second', conversation_started_at, first_agent_message) AS delay
+    FROM threads WHERE first_agent_message IS NOT NULL
+),
+stages AS (
+    SELECT o.orderId, o.cityCode, max(CASE WHEN m.priority THEN 1 ELSE 0 END) AS stage
+    FROM delivery_orders o JOIN cleaned m ON o.orderId = m.orderId
+    GROUP BY o.orderId, o.cityCode
+)
+SELECT t.orderId AS order_id, s.cityCode AS city_code, t.first_agent_message, t.first_customer_message,
+       t.num_messages_agent, t.num_messages_customer,
+       CASE WHEN t.first_customer_message < t.first_agent_message THEN 'customer' ELSE 'agent' END AS first_message_by,
+       t.conversation_started_at, CAST(d.delay AS INTEGER) AS first_response_time_delay_seconds,
+       t.last_message_time, CAST(s.stage AS VARCHAR) AS last_message_order_stage, t.resolved
+FROM threads t
+LEFT JOIN delays d ON t.orderId = d.orderId
+LEFT JOIN stages s ON t.orderId = s.orderId"""
+
+# Reference SQL (DuckDB): a ``per_order`` CTE with the per-order summary.
+PER_ORDER_SQL = (
+    CLEANED_MESSAGES_SQL
+    + ", orders_agg AS (SELECT orderId,"
+    + ROLE_AGGREGATES_SQL
+    + """ FROM cleaned GROUP BY orderId),
+order_cities AS (
+    SELECT orderId, max(cityCode) AS cityCode FROM delivery_orders WHERE orderId IS NOT NULL GROUP BY orderId
+),
+per_order AS (
+    SELECT a.orderId AS order_id, c.cityCode AS city_code, a.first_agent_message, a.first_customer_message,
+           a.num_messages_agent, a.num_messages_customer,
+           CASE WHEN a.first_customer_message < a.first_agent_message THEN 'customer' ELSE 'agent' END
+               AS first_message_by,
+           a.conversation_started_at,
+           CAST(date_diff('second', a.conversation_started_at, a.first_agent_message) AS INTEGER)
+               AS first_response_time_delay_seconds,
+           a.last_message_time,
+           CASE WHEN c.orderId IS NULL THEN NULL WHEN a.any_priority THEN '1' ELSE '0' END
+               AS last_message_order_stage,
+           a.resolved
+    FROM orders_agg a LEFT JOIN order_cities c ON a.orderId = c.orderId
+)"""
+)
+
+CONVERSATION_SUMMARY_PER_ORDER_SQL = PER_ORDER_SQL + " SELECT * FROM per_order"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.roles import is_agent, is_customer
-from parley.functions.timestamps import to_wall_clock
+from parley.functions.timestamps import CLEANED_MESSAGES_SQL, to_wall_clock
 
 THREAD_KEYS = ["orderId", "customerId", "agentId"]
 
@@ -120,3 +120,46 @@ def messages_with_city(messages: DataFrame, orders: DataFrame) -> DataFrame:
     return messages.where(F.col("orderId").isNotNull()).join(known, "orderId", "inner").select(
         *messages.columns, "cityCode"
     )
+
+
+# Reference SQL (DuckDB). Role aggregates of a message group, then a
+# ``threads`` CTE built on the ``cleaned`` CTE of CLEANED_MESSAGES_SQL.
+ROLE_AGGREGATES_SQL = """
+    min(messageSentTime) AS conversation_started_at,
+    max(messageSentTime) AS last_message_time,
+    min(messageSentTime) FILTER (WHERE coalesce(fromId = agentId, false)) AS first_agent_message,
+    min(messageSentTime) FILTER (WHERE coalesce(fromId = customerId, false)) AS first_customer_message,
+    CAST(count(*) FILTER (WHERE coalesce(fromId = agentId, false)) AS INTEGER) AS num_messages_agent,
+    CAST(count(*) FILTER (WHERE coalesce(fromId = customerId, false)) AS INTEGER) AS num_messages_customer,
+    coalesce(bool_or(resolution), false) AS resolved,
+    coalesce(bool_or(priority), false) AS any_priority"""
+
+THREADS_SQL = (
+    CLEANED_MESSAGES_SQL
+    + ", threads AS (SELECT orderId, customerId, agentId,"
+    + ROLE_AGGREGATES_SQL
+    + " FROM cleaned GROUP BY orderId, customerId, agentId)"
+)
+
+THREAD_METRICS_SQL = THREADS_SQL + """
+SELECT orderId, customerId, agentId, conversation_started_at, last_message_time,
+       first_agent_message, first_customer_message, num_messages_agent, num_messages_customer,
+       CASE WHEN first_customer_message < first_agent_message THEN 'customer' ELSE 'agent' END AS first_message_by,
+       resolved
+FROM threads"""
+
+ANSWERED_THREAD_DELAYS_SQL = THREADS_SQL + """
+SELECT orderId, customerId, agentId,
+       CAST(date_diff('second', conversation_started_at, first_agent_message) AS INTEGER)
+           AS first_response_time_delay_seconds
+FROM threads WHERE first_agent_message IS NOT NULL"""
+
+ORDER_PRIORITY_STAGE_SQL = CLEANED_MESSAGES_SQL + """
+SELECT o.orderId, o.cityCode,
+       CASE WHEN bool_or(m.priority) THEN '1' ELSE '0' END AS last_message_order_stage
+FROM (SELECT DISTINCT orderId, cityCode FROM delivery_orders) o
+JOIN cleaned m ON o.orderId = m.orderId
+GROUP BY o.orderId, o.cityCode"""
+
+MESSAGES_WITH_CITY_SQL = CLEANED_MESSAGES_SQL + """
+SELECT m.*, o.cityCode FROM cleaned m JOIN delivery_orders o ON m.orderId = o.orderId"""

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.roles import is_agent, sender_side
+from parley.functions.timestamps import CLEANED_MESSAGES_SQL
+from parley.operators.conversations import PER_ORDER_SQL
+from parley.operators.threads import THREADS_SQL
 
 
 def nearest_rank(column: str, fraction: float) -> Column:
@@ -292,3 +295,152 @@ def first_response_percentiles_by_city(delays: DataFrame, orders: DataFrame) ->
         nearest_rank(delay, 0.99).alias("p99"),
         F.avg(delay).alias("mean_delay_seconds"),
     )
+
+
+# Reference SQL (DuckDB). ``per_order`` and ``threads`` come from
+# PER_ORDER_SQL and THREADS_SQL; nearest ranks use exact integer arithmetic:
+# the k-th smallest with k = ceil(p * n).
+_AGENT = "coalesce(fromId = agentId, false)"
+_CUSTOMER = "coalesce(fromId = customerId, false)"
+_SIDE = f"CASE WHEN {_AGENT} THEN 'agent' WHEN {_CUSTOMER} THEN 'customer' ELSE 'other' END"
+
+
+def _rank_sql(column: str, percent: int) -> str:
+    n = f"count({column})"
+    return (
+        f"CAST(CASE WHEN {n} = 0 THEN NULL ELSE "
+        f"list_sort(list({column}) FILTER (WHERE {column} IS NOT NULL))"
+        f"[CAST(({percent} * {n} + 99) // 100 AS BIGINT)] END AS INTEGER)"
+    )
+
+
+DAILY_CONVERSATION_VOLUME_SQL = PER_ORDER_SQL + """
+SELECT CAST(conversation_started_at AS DATE) AS day, count(*) AS conversations,
+       count(first_agent_message) AS answered, count(*) FILTER (WHERE resolved) AS resolved,
+       CAST(sum(num_messages_agent + num_messages_customer) AS BIGINT) AS messages
+FROM per_order WHERE order_id IS NOT NULL AND conversation_started_at IS NOT NULL GROUP BY 1"""
+
+HOURLY_MESSAGE_VOLUME_SQL = CLEANED_MESSAGES_SQL + f"""
+SELECT date_trunc('hour', messageSentTime) AS hour, {_SIDE} AS sender_side, count(*) AS messages
+FROM cleaned WHERE messageSentTime IS NOT NULL GROUP BY 1, 2"""
+
+AGENT_WORKLOAD_DAILY_SQL = CLEANED_MESSAGES_SQL + f"""
+SELECT agentId, CAST(messageSentTime AS DATE) AS day, count(*) AS messages_handled,
+       count(*) FILTER (WHERE {_AGENT}) AS messages_sent,
+       count(DISTINCT orderId) AS orders, count(DISTINCT customerId) AS customers
+FROM cleaned WHERE agentId IS NOT NULL AND messageSentTime IS NOT NULL GROUP BY 1, 2"""
+
+AGENT_DAILY_SCORECARD_SQL = THREADS_SQL + """,
+td AS (SELECT *, CASE WHEN first_agent_message IS NOT NULL
+                      THEN date_diff('second', conversation_started_at, first_agent_message) END AS delay
+       FROM threads)
+SELECT agentId, CAST(conversation_started_at AS DATE) AS day, count(*) AS threads,
+       count(delay) AS answered_threads, count(*) FILTER (WHERE resolved) AS resolved_threads,
+       """ + _rank_sql("delay", 50) + """ AS median_first_response_seconds
+FROM td WHERE agentId IS NOT NULL AND conversation_started_at IS NOT NULL GROUP BY 1, 2"""
+
+CITY_WEEKLY_ROLLUP_SQL = PER_ORDER_SQL + """,
+rollup_rows AS (
+    SELECT p.order_id, p.resolved, CAST(date_trunc('week', p.conversation_started_at) AS DATE) AS week_start,
+           c.city_code
+    FROM per_order p
+    LEFT JOIN (SELECT DISTINCT orderId AS order_id, cityCode AS city_code FROM delivery_orders
+               WHERE orderId IS NOT NULL AND cityCode IS NOT NULL) c ON p.order_id = c.order_id
+    WHERE p.order_id IS NOT NULL AND p.conversation_started_at IS NOT NULL
+)
+SELECT 'city_week' AS level, city_code, week_start, count(DISTINCT order_id) AS conversations,
+       count(DISTINCT order_id) FILTER (WHERE resolved) AS resolved
+FROM rollup_rows GROUP BY city_code, week_start
+UNION ALL
+SELECT 'city', city_code, NULL, count(DISTINCT order_id), count(DISTINCT order_id) FILTER (WHERE resolved)
+FROM rollup_rows GROUP BY city_code
+UNION ALL
+SELECT 'total', NULL, NULL, count(DISTINCT order_id), count(DISTINCT order_id) FILTER (WHERE resolved)
+FROM rollup_rows"""
+
+FIRST_RESPONSE_PERCENTILES_BY_CITY_SQL = THREADS_SQL + """,
+answered AS (
+    SELECT t.orderId, c.city_code,
+           date_diff('second', t.conversation_started_at, t.first_agent_message) AS delay
+    FROM threads t
+    LEFT JOIN (SELECT DISTINCT orderId, cityCode AS city_code FROM delivery_orders
+               WHERE orderId IS NOT NULL AND cityCode IS NOT NULL) c ON t.orderId = c.orderId
+    WHERE t.first_agent_message IS NOT NULL AND t.orderId IS NOT NULL
+)
+SELECT city_code, count(*) AS answered_threads,
+       """ + _rank_sql("delay", 50) + """ AS p50,
+       """ + _rank_sql("delay", 90) + """ AS p90,
+       """ + _rank_sql("delay", 99) + """ AS p99,
+       avg(delay) AS mean_delay_seconds
+FROM answered GROUP BY city_code"""
+
+REASSIGNMENT_RATE_DAILY_SQL = CLEANED_MESSAGES_SQL + """
+SELECT CAST(start AS DATE) AS day, count(*) AS orders, count(*) FILTER (WHERE agents >= 2) AS reassigned_orders,
+       (count(*) FILTER (WHERE agents >= 2)) / count(*) AS reassignment_rate
+FROM (SELECT orderId, min(messageSentTime) AS start, count(DISTINCT agentId) AS agents
+      FROM cleaned WHERE orderId IS NOT NULL GROUP BY orderId)
+WHERE start IS NOT NULL GROUP BY 1"""
+
+_BUCKET = """CASE WHEN first_response_time_delay_seconds IS NULL THEN 'unanswered'
+     WHEN first_response_time_delay_seconds < 60 THEN 'under_1m'
+     WHEN first_response_time_delay_seconds < 300 THEN '1m_5m'
+     WHEN first_response_time_delay_seconds < 900 THEN '5m_15m' ELSE '15m_plus' END"""
+
+RESOLUTION_BY_RESPONSE_SPEED_SQL = PER_ORDER_SQL + f"""
+SELECT {_BUCKET} AS bucket, count(*) AS conversations, count(*) FILTER (WHERE resolved) AS resolved,
+       (count(*) FILTER (WHERE resolved)) / count(*) AS resolution_rate
+FROM per_order WHERE order_id IS NOT NULL GROUP BY 1"""
+
+AGENT_RESOLUTION_RATE_SQL = THREADS_SQL + """
+SELECT agentId, count(*) AS threads, count(first_agent_message) AS answered_threads,
+       count(*) FILTER (WHERE resolved) AS resolved_threads,
+       (count(*) FILTER (WHERE resolved)) / count(*) AS resolution_rate
+FROM threads WHERE agentId IS NOT NULL GROUP BY agentId"""
+
+PRIORITY_RESPONSE_COMPARISON_SQL = PER_ORDER_SQL + """
+SELECT last_message_order_stage, count(*) AS conversations,
+       count(first_response_time_delay_seconds) AS answered,
+       """ + _rank_sql("first_response_time_delay_seconds", 50) + """ AS median_delay_seconds,
+       avg(first_response_time_delay_seconds) AS mean_delay_seconds
+FROM per_order WHERE order_id IS NOT NULL AND last_message_order_stage IS NOT NULL GROUP BY 1"""
+
+CONVERSATION_DURATION_BUCKETS_SQL = PER_ORDER_SQL + """
+SELECT CASE WHEN s < 60 THEN 'under_1m' WHEN s < 300 THEN '1m_5m' WHEN s < 900 THEN '5m_15m'
+            WHEN s < 3600 THEN '15m_1h' WHEN s < 14400 THEN '1h_4h' ELSE '4h_plus' END AS bucket,
+       count(*) AS conversations, CAST(sum(n) AS BIGINT) AS messages
+FROM (SELECT date_diff('second', conversation_started_at, last_message_time) AS s,
+             num_messages_agent + num_messages_customer AS n
+      FROM per_order WHERE order_id IS NOT NULL AND conversation_started_at IS NOT NULL)
+GROUP BY 1"""
+
+TOP_AGENTS_BY_VOLUME_SQL = CLEANED_MESSAGES_SQL + f"""
+SELECT day, agentId, messages_sent, rank FROM (
+    SELECT day, agentId, messages_sent,
+           CAST(rank() OVER (PARTITION BY day ORDER BY messages_sent DESC) AS INTEGER) AS rank
+    FROM (SELECT agentId, CAST(messageSentTime AS DATE) AS day,
+                 count(*) FILTER (WHERE {_AGENT}) AS messages_sent
+          FROM cleaned WHERE agentId IS NOT NULL AND messageSentTime IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10"""
+
+SLOWEST_FIRST_RESPONSES_SQL = THREADS_SQL + """
+SELECT * FROM (
+    SELECT orderId, customerId, agentId, first_response_time_delay_seconds,
+           CAST(rank() OVER (ORDER BY first_response_time_delay_seconds DESC) AS INTEGER) AS rank
+    FROM (SELECT orderId, customerId, agentId,
+                 CAST(date_diff('second', conversation_started_at, first_agent_message) AS INTEGER)
+                     AS first_response_time_delay_seconds
+          FROM threads WHERE first_agent_message IS NOT NULL))
+WHERE rank <= 100"""
+
+CUSTOMER_CONTACT_FREQUENCY_SQL = CLEANED_MESSAGES_SQL + f"""
+SELECT customerId, count(DISTINCT orderId) AS orders, count(*) FILTER (WHERE {_CUSTOMER}) AS messages_written,
+       min(messageSentTime) AS first_contact, max(messageSentTime) AS last_contact
+FROM cleaned WHERE customerId IS NOT NULL GROUP BY customerId"""
+
+SLA_BREACH_ORDERS_SQL = PER_ORDER_SQL + """
+SELECT order_id,
+       CASE WHEN first_response_time_delay_seconds > 300 THEN 'late' ELSE 'unanswered' END AS breach_kind,
+       first_response_time_delay_seconds AS delay
+FROM per_order
+WHERE order_id IS NOT NULL AND (first_response_time_delay_seconds > 300
+      OR (first_response_time_delay_seconds IS NULL AND num_messages_customer > 0))"""

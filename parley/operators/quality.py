@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.roles import is_agent, is_customer
+from parley.functions.timestamps import CLEANED_MESSAGES_SQL
+from parley.operators.threads import THREADS_SQL
 from parley.schemas import MESSAGE_COLUMNS
 
 
@@ -154,3 +156,66 @@ def resolved_without_agent(thread_metrics: DataFrame) -> DataFrame:
     return thread_metrics.where(F.col("resolved") & (F.col("num_messages_agent") == 0)).select(
         "orderId", "customerId", "agentId", "num_messages_customer"
     )
+
+
+# Reference SQL (DuckDB) of the reports above, over chat_messages and
+# delivery_orders (and ``cleaned``/``threads`` where the report uses them).
+_IS_AGENT = "coalesce(fromId = agentId, false)"
+_IS_CUSTOMER = "coalesce(fromId = customerId, false)"
+
+ORDER_KEY_VIOLATIONS_SQL = """
+SELECT orderId, count(*) AS row_count FROM delivery_orders
+GROUP BY orderId HAVING orderId IS NULL OR count(*) > 1"""
+
+CITY_CODE_CONFLICTS_SQL = """
+SELECT orderId, list_sort(list(DISTINCT cityCode)) AS cities,
+       CAST(count(DISTINCT cityCode) AS INTEGER) AS city_count
+FROM delivery_orders WHERE orderId IS NOT NULL AND cityCode IS NOT NULL
+GROUP BY orderId HAVING count(DISTINCT cityCode) >= 2"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = """
+SELECT senderDeviceType, customerId, fromId, toId, chatStartedByMessage, orderId, priority, resolution,
+       agentId, messageSentTime, count(*) AS copies
+FROM chat_messages GROUP BY ALL HAVING count(*) > 1"""
+
+DEDUPLICATED_MESSAGES_SQL = "SELECT DISTINCT * FROM chat_messages"
+
+RAW_DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM chat_messages"
+    for c in MESSAGE_COLUMNS
+)
+
+ORDERS_WITHOUT_MESSAGES_SQL = """
+SELECT orderId, count(*) AS order_rows FROM delivery_orders o
+WHERE orderId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM chat_messages m WHERE m.orderId = o.orderId)
+GROUP BY orderId"""
+
+MESSAGES_UNKNOWN_ORDERS_SQL = CLEANED_MESSAGES_SQL + """
+SELECT orderId, count(*) AS messages, min(messageSentTime) AS first_sent, max(messageSentTime) AS last_sent
+FROM cleaned m
+WHERE orderId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM delivery_orders o WHERE o.orderId = m.orderId)
+GROUP BY orderId"""
+
+THIRD_PARTY_MESSAGES_SQL = CLEANED_MESSAGES_SQL + f"""
+SELECT orderId, fromId, count(*) AS messages, min(messageSentTime) AS first_sent
+FROM cleaned WHERE NOT {_IS_AGENT} AND NOT {_IS_CUSTOMER}
+GROUP BY orderId, fromId"""
+
+DEVICE_TYPE_MIX_SQL = r"""
+SELECT lower(regexp_replace(senderDeviceType, '^[\s\p{Z}\x0B\x{85}]+|[\s\p{Z}\x0B\x{85}]+$', '', 'g')) AS device_type,
+       count(*) AS messages,
+       count(*) / (SELECT count(*) FROM chat_messages) AS share
+FROM chat_messages GROUP BY 1"""
+
+UNANSWERED_ORDERS_SQL = CLEANED_MESSAGES_SQL + f"""
+SELECT orderId, count(*) FILTER (WHERE {_IS_CUSTOMER}) AS customer_messages,
+       min(messageSentTime) FILTER (WHERE {_IS_CUSTOMER}) AS first_customer_message,
+       max(messageSentTime) AS last_message_time
+FROM cleaned WHERE orderId IS NOT NULL GROUP BY orderId
+HAVING count(*) FILTER (WHERE {_IS_CUSTOMER}) > 0 AND count(*) FILTER (WHERE {_IS_AGENT}) = 0"""
+
+RESOLVED_WITHOUT_AGENT_SQL = THREADS_SQL + """
+SELECT orderId, customerId, agentId, num_messages_customer FROM threads
+WHERE resolved AND num_messages_agent = 0"""

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.roles import sender_side
+from parley.functions.timestamps import CLEANED_MESSAGES_SQL
+from parley.operators.conversations import PER_ORDER_SQL
+from parley.operators.threads import THREADS_SQL
 
 TS = "messageSentTime"
 
@@ -276,14 +279,116 @@ def message_volume_anomalies(messages: DataFrame, days: int = 7, threshold: floa
     )
 
 
-__all__ = [
-    "agent_handoffs",
-    "concurrent_conversations_per_agent",
-    "conversation_sessions",
-    "conversation_transcripts",
-    "message_reply_gaps",
-    "message_volume_anomalies",
-    "open_backlog_hourly",
-    "priority_escalations",
-    "repeat_contacts_within_7_days",
-]
+
+
+# Reference SQL (DuckDB) of the operators above, built on the ``cleaned``,
+# ``threads`` and ``per_order`` CTEs. Sequences are computed by brute force
+# (correlated subqueries, self-joins) to check the window plans.
+_SIDE = (
+    "CASE WHEN coalesce(fromId = agentId, false) THEN 'agent' "
+    "WHEN coalesce(fromId = customerId, false) THEN 'customer' ELSE 'other' END"
+)
+
+CONVERSATION_TRANSCRIPTS_SQL = CLEANED_MESSAGES_SQL + f"""
+SELECT orderId,
+       list(struct_pack(sent_at := messageSentTime, sender_side := {_SIDE}, from_id := fromId, agent_id := agentId)
+            ORDER BY messageSentTime ASC NULLS LAST, {_SIDE} ASC, fromId ASC NULLS LAST, agentId ASC NULLS LAST)
+           AS messages,
+       CAST(count(*) AS INTEGER) AS message_count
+FROM cleaned WHERE orderId IS NOT NULL GROUP BY orderId"""
+
+MESSAGE_REPLY_GAPS_SQL = CLEANED_MESSAGES_SQL + f""",
+sided AS (SELECT orderId, messageSentTime AS t, {_SIDE} AS side FROM cleaned
+          WHERE orderId IS NOT NULL AND messageSentTime IS NOT NULL),
+replies AS (
+    SELECT c.orderId, c.t,
+           (SELECT min(a.t) FROM sided a WHERE a.side = 'agent' AND a.orderId = c.orderId AND a.t >= c.t) AS reply
+    FROM sided c WHERE c.side = 'customer'
+)
+SELECT orderId, count(*) AS customer_messages, count(reply) AS answered,
+       avg(date_diff('second', t, reply)) AS mean_wait_seconds,
+       max(date_diff('second', t, reply)) AS max_wait_seconds
+FROM replies GROUP BY orderId"""
+
+AGENT_HANDOFFS_SQL = CLEANED_MESSAGES_SQL + """,
+seen AS (SELECT orderId, agentId, min(messageSentTime) AS first_seen FROM cleaned
+         WHERE orderId IS NOT NULL AND agentId IS NOT NULL AND messageSentTime IS NOT NULL GROUP BY 1, 2),
+chain AS (SELECT orderId, agentId AS from_agent,
+                 lead(agentId) OVER (PARTITION BY orderId ORDER BY first_seen, agentId) AS to_agent,
+                 lead(first_seen) OVER (PARTITION BY orderId ORDER BY first_seen, agentId) AS handoff_at
+          FROM seen)
+SELECT * FROM chain WHERE to_agent IS NOT NULL"""
+
+CONVERSATION_SESSIONS_SQL = CLEANED_MESSAGES_SQL + """,
+timed AS (SELECT orderId, messageSentTime AS t,
+                 lag(messageSentTime) OVER (PARTITION BY orderId ORDER BY messageSentTime) AS prev
+          FROM cleaned WHERE orderId IS NOT NULL AND messageSentTime IS NOT NULL),
+numbered AS (SELECT orderId, t,
+                    sum(CASE WHEN prev IS NULL OR date_diff('second', prev, t) > 1800 THEN 1 ELSE 0 END)
+                        OVER (PARTITION BY orderId ORDER BY t ROWS UNBOUNDED PRECEDING) AS session_no
+             FROM timed)
+SELECT orderId, CAST(session_no AS INTEGER) AS session_no, min(t) AS session_start, max(t) AS session_end,
+       count(*) AS messages
+FROM numbered GROUP BY orderId, session_no"""
+
+CONCURRENT_CONVERSATIONS_PER_AGENT_SQL = THREADS_SQL + """,
+pieces AS (
+    SELECT row_number() OVER () AS piece, agentId, CAST(g.d AS DATE) AS day,
+           greatest(conversation_started_at, g.d) AS ps,
+           least(last_message_time, g.d + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND) AS pe
+    FROM threads,
+         LATERAL (SELECT unnest(generate_series(date_trunc('day', conversation_started_at),
+                                                date_trunc('day', last_message_time), INTERVAL 1 DAY)) AS d) g
+    WHERE agentId IS NOT NULL AND conversation_started_at IS NOT NULL
+),
+open_at AS (
+    SELECT p1.piece, p1.agentId, p1.day, count(*) AS n
+    FROM pieces p1 JOIN pieces p2
+      ON p1.agentId = p2.agentId AND p1.day = p2.day AND p2.ps <= p1.ps AND p2.pe >= p1.ps
+    GROUP BY p1.piece, p1.agentId, p1.day
+)
+SELECT agentId, day, CAST(max(n) AS INTEGER) AS peak_open_threads FROM open_at GROUP BY agentId, day"""
+
+OPEN_BACKLOG_HOURLY_SQL = PER_ORDER_SQL + """,
+known AS (SELECT conversation_started_at AS s, last_message_time AS e, first_agent_message AS a FROM per_order
+          WHERE order_id IS NOT NULL AND conversation_started_at IS NOT NULL),
+hours AS (SELECT unnest(generate_series(date_trunc('hour', (SELECT min(s) FROM known)),
+                                        date_trunc('hour', (SELECT max(e) FROM known)), INTERVAL 1 HOUR)) AS hour)
+SELECT h.hour, count(k.s) AS open_conversations,
+       count(k.s) FILTER (WHERE k.a IS NULL OR k.a > h.hour) AS waiting_for_agent
+FROM hours h LEFT JOIN known k ON k.s <= h.hour AND h.hour < k.e
+GROUP BY h.hour"""
+
+PRIORITY_ESCALATIONS_SQL = CLEANED_MESSAGES_SQL + """
+SELECT * FROM (
+    SELECT orderId, min(messageSentTime) AS started_at,
+           min(messageSentTime) FILTER (WHERE priority) AS first_priority_at,
+           date_diff('second', min(messageSentTime), min(messageSentTime) FILTER (WHERE priority))
+               AS seconds_to_escalation
+    FROM cleaned WHERE orderId IS NOT NULL AND messageSentTime IS NOT NULL GROUP BY orderId)
+WHERE first_priority_at IS NOT NULL"""
+
+REPEAT_CONTACTS_WITHIN_7_DAYS_SQL = CLEANED_MESSAGES_SQL + """,
+contacts AS (SELECT customerId, orderId, min(messageSentTime) AS start FROM cleaned
+             WHERE customerId IS NOT NULL AND orderId IS NOT NULL GROUP BY 1, 2 HAVING min(messageSentTime) IS NOT NULL),
+ordered AS (SELECT customerId, orderId, start,
+                   lag(orderId) OVER (PARTITION BY customerId ORDER BY start, orderId) AS previous_orderId,
+                   lag(start) OVER (PARTITION BY customerId ORDER BY start, orderId) AS previous_start
+            FROM contacts)
+SELECT customerId, orderId, previous_orderId, date_diff('second', previous_start, start) AS gap_seconds
+FROM ordered WHERE previous_orderId IS NOT NULL AND date_diff('second', previous_start, start) <= 604800"""
+
+MESSAGE_VOLUME_ANOMALIES_SQL = CLEANED_MESSAGES_SQL + """,
+counts AS (SELECT date_trunc('hour', messageSentTime) AS hour, count(*) AS n FROM cleaned
+           WHERE messageSentTime IS NOT NULL GROUP BY 1),
+hours AS (SELECT unnest(generate_series((SELECT min(hour) FROM counts), (SELECT max(hour) FROM counts),
+                                        INTERVAL 1 HOUR)) AS hour),
+series AS (SELECT h.hour, coalesce(c.n, 0) AS n FROM hours h LEFT JOIN counts c ON c.hour = h.hour),
+base AS (SELECT s.hour, s.n, avg(b.n) AS baseline_mean, stddev_pop(b.n) AS baseline_std, count(b.n) AS k
+         FROM series s JOIN series b
+           ON b.hour IN (s.hour - INTERVAL 24 HOUR, s.hour - INTERVAL 48 HOUR, s.hour - INTERVAL 72 HOUR,
+                         s.hour - INTERVAL 96 HOUR, s.hour - INTERVAL 120 HOUR, s.hour - INTERVAL 144 HOUR,
+                         s.hour - INTERVAL 168 HOUR)
+         GROUP BY s.hour, s.n)
+SELECT hour, n AS messages, baseline_mean, baseline_std FROM base
+WHERE k = 7 AND abs(n - baseline_mean) > 3 * baseline_std"""

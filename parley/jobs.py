@@ -9,6 +9,8 @@ write zones or keep stream progress do so under the session's lake root (see
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ from parley.operators import (
     threads,
     timelines,
 )
+from parley.plans import pipeline
+from parley.schemas import CONVERSATION_COLUMNS, CONVERSATIONS, MESSAGE_COLUMNS
 from parley.session import ensure_utc, lake_root, run_dir
-from parley.sources import inputs
-from parley.sources.tables import Zones, append_table, create_zone_tables
+from parley.sources import files, inputs, jdbc
+from parley.sources.tables import Zones, append_table, create_zone_tables, replace_table, run_sql_file
 
 
 def default_zones(spark: SparkSession) -> Zones:
@@ -364,3 +368,82 @@ def landing_file_stats(spark: SparkSession, folder: str) -> DataFrame:
 def late_landing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records that arrived over an hour late, or before their send time."""
     return landings.late_landing_report(inputs.read_landings(spark, folder))
+
+
+# --- zones, exports and publishing -------------------------------------------
+
+JDBC_URL_CONF = "parley.jdbc.url"
+SUMMARY_SQL_FILE = str(Path(__file__).parent / "plans" / "conversation_summary.sql")
+
+
+def extract_and_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Land raw copies, clean, store the processed zone as tables and CSV; returns processed messages."""
+    return pipeline.extract_and_clean(
+        spark, inputs.read_messages(spark, folder), inputs.read_orders(spark, folder), default_zones(spark)
+    )
+
+
+def raw_zone_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive both inputs into the raw zone as JSON and tables; returns the raw messages table."""
+    return pipeline.raw_zone_landing(
+        spark, inputs.read_messages(spark, folder), inputs.read_orders(spark, folder), default_zones(spark)
+    )
+
+
+def processed_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the processed zone as CSV; returns the processed messages CSV data lines."""
+    zones = default_zones(spark)
+    extract_and_clean(spark, folder)
+    return files.read_csv_lines(spark, f"{zones.folder('processed')}/messages", MESSAGE_COLUMNS)
+
+
+def summary_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite the summary CSV export; returns its data lines."""
+    zones = default_zones(spark)
+    path = f"{zones.folder('transformed')}/conversations"
+    files.write_csv(conversation_summary_rows(spark, folder), path, files.SUMMARY_TIME_FORMAT)
+    return files.read_csv_lines(spark, path, CONVERSATION_COLUMNS)
+
+
+def summary_table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the summary to an emptied transformed table twice; returns the table."""
+    ensure_utc(spark)
+    zones = default_zones(spark)
+    create_zone_tables(spark, zones)
+    replace_table(spark, spark.createDataFrame([], CONVERSATIONS), zones.summary_table)
+    out = run_dir(spark, "summary_table_append")
+    conversation_summary_rows(spark, folder).write.parquet(out)
+    for _ in range(2):
+        append_table(spark, spark.read.parquet(out), zones.summary_table)
+    return spark.table(zones.summary_table)
+
+
+def jdbc_zone_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the summary to the database at ``parley.jdbc.url`` and read it back in ranges.
+
+    Without that setting a local session uses an in-process Derby database.
+    """
+    ensure_utc(spark)
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    if not url:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {JDBC_URL_CONF} to the database to publish to")
+        url = "jdbc:derby:memory:parley_zones;create=true"
+    out = run_dir(spark, "jdbc_zone_publish")
+    conversation_summary_rows(spark, folder).write.parquet(out)
+    return jdbc.publish_and_read(spark.read.parquet(out), url, "TRANSFORMED_CONVERSATIONS", "order_id")
+
+
+def sql_file_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the processed zone, run the summary SQL file against it; returns the transformed table."""
+    zones = default_zones(spark)
+    extract_and_clean(spark, folder)
+    run_sql_file(spark, SUMMARY_SQL_FILE, zones)
+    return spark.table(zones.summary_table)
+
+
+def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Create zones, extract and clean, load raw tables, replace and export the summary."""
+    return pipeline.full_refresh_run(
+        spark, inputs.read_messages(spark, folder), inputs.read_orders(spark, folder), default_zones(spark)
+    )

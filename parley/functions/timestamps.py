@@ -51,7 +51,7 @@ def send_time_parts(raw: Column | str) -> Column:
 def instant_from_parts(parts: Column | str) -> Column:
     """The UTC instant of ``send_time_parts`` output, or NULL if no such time exists."""
     p = _as_column(parts)
-    date = F.regexp_replace(p.getItem(0), "-", "")
+    date = F.replace(p.getItem(0), F.lit("-"), F.lit(""))
     year = F.substring(date, 1, 4).cast("int")
     month = F.substring(date, 5, 2).cast("int")
     day = F.substring(date, 7, 2).cast("int")
@@ -80,14 +80,19 @@ def repair_timestamp(raw: Column | str) -> Column:
 def with_repaired_time(df: DataFrame, source: str, target: str) -> DataFrame:
     """``df`` plus ``target``, the repaired instant of text column ``source``.
 
-    Two projections: the regular expression runs once per row in the first,
-    and the optimizer keeps them apart because the split parts are used
-    several times by the second.
+    The text is split once per row inside a generator (``inline`` of a
+    one-element array). The optimizer never pushes a filter on the repaired
+    time below a generator, so the regular expression runs once per row even
+    when a query filters on the time, instead of once per reference in the
+    pushed-down filter.
     """
     parts = f"__{target}_parts"
-    return df.withColumn(parts, send_time_parts(source)).withColumn(
-        target, instant_from_parts(parts)
-    ).drop(parts)
+    split = F.inline(F.array(F.struct(send_time_parts(source).alias(parts))))
+    return (
+        df.select("*", split.alias(parts))
+        .withColumn(target, instant_from_parts(parts))
+        .drop(parts)
+    )
 
 
 def is_well_formed(raw: Column | str) -> Column:

@@ -26,7 +26,8 @@ from parley.operators import (
     threads,
     timelines,
 )
-from parley.plans import pipeline
+from parley.plans import merge, pipeline
+from parley.streaming import landings as landing_stream
 from parley.schemas import CONVERSATION_COLUMNS, CONVERSATIONS, MESSAGE_COLUMNS
 from parley.session import ensure_utc, lake_root, run_dir
 from parley.sources import files, inputs, jdbc
@@ -447,3 +448,65 @@ def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.full_refresh_run(
         spark, inputs.read_messages(spark, folder), inputs.read_orders(spark, folder), default_zones(spark)
     )
+
+
+# --- landing feed: merge and streams ------------------------------------------
+
+
+def _landing_source(folder: str) -> str:
+    return f"{folder.rstrip('/')}/{inputs.LANDINGS}.parquet"
+
+
+def landed_messages_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge valid landed messages into the processed table, twice; returns the table."""
+    zones = default_zones(spark)
+    extract_and_clean(spark, folder)
+    for _ in range(2):
+        merge.merge_landed_messages(spark, inputs.read_landings(spark, folder), zones)
+    return spark.table(zones.processed_messages)
+
+
+def streaming_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landings into valid and quarantine outputs; returns the quarantine."""
+    root = run_dir(spark, "streaming_landing_validation")
+    return landing_stream.streaming_landing_validation(
+        spark, _landing_source(folder), f"{root}/valid", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+
+
+def streaming_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landings into a running count of messages per send hour."""
+    root = run_dir(spark, "streaming_hourly_message_counts")
+    return landing_stream.streaming_hourly_message_counts(
+        spark, _landing_source(folder), f"{root}/hourly", f"{root}/checkpoint"
+    )
+
+
+def streaming_sla_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landings into an alert table of orders waiting too long for an agent."""
+    root = run_dir(spark, "streaming_sla_alerts")
+    return landing_stream.streaming_sla_alerts(
+        spark, _landing_source(folder), f"{root}/facts", f"{root}/alerts", f"{root}/checkpoint"
+    )
+
+
+def incremental_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold streamed landings into the thread-grain summary over the bulk history."""
+    return landing_stream.incremental_summary(
+        spark,
+        _cleaned(spark, folder),
+        inputs.read_orders(spark, folder),
+        _landing_source(folder),
+        run_dir(spark, "incremental_summary"),
+    )
+
+
+def summary_upsert_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert streamed landings into the per-order summary table over the bulk history."""
+    return landing_stream.summary_upsert_by_order(
+        spark,
+        _cleaned(spark, folder),
+        inputs.read_orders(spark, folder),
+        _landing_source(folder),
+        run_dir(spark, "summary_upsert_by_order"),
+    )

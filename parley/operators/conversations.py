@@ -36,8 +36,8 @@ from parley.operators.threads import (
 )
 
 
-def conform_summary(rows: DataFrame) -> DataFrame:
-    """Select, order and type the 12 summary columns.
+def conform_summary(rows: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Select, order and type the 12 summary columns (plus the ``keep`` columns).
 
     Expects ``orderId``, ``cityCode``, instants for the four times, the two
     counts, ``resolved``, ``delay`` and ``stage``.
@@ -55,6 +55,7 @@ def conform_summary(rows: DataFrame) -> DataFrame:
         to_wall_clock("last_message_time").alias("last_message_time"),
         F.col("stage").cast("string").alias("last_message_order_stage"),
         F.col("resolved").cast("boolean").alias("resolved"),
+        *keep,
     )
 
 
@@ -71,7 +72,14 @@ def conversation_summary(messages: DataFrame, orders: DataFrame) -> DataFrame:
     city and stage. ``first_message_by`` is 'agent' on ties and when only
     the customer wrote.
     """
-    threads = thread_aggregates(messages)
+    return summarize_threads(thread_aggregates(messages), orders)
+
+
+def summarize_threads(threads: DataFrame, orders: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The thread-grain summary from thread aggregates (``thread_aggregates`` columns).
+
+    ``keep`` names extra thread columns carried to every output row.
+    """
     known_order = F.col("orderId").isNotNull()
     # Window and join key: the order id, or for threads of NULL orders a hash
     # of customer and agent, which spreads them over the partitions. A hash may
@@ -95,7 +103,7 @@ def conversation_summary(messages: DataFrame, orders: DataFrame) -> DataFrame:
     )
     on = (F.col("_wkey") == F.col("_city_order")) & known_order
     matched = keyed.join(cities, on, "left").withColumn("stage", _stage())
-    return conform_summary(matched)
+    return conform_summary(matched, keep)
 
 
 def conversation_summary_per_order(messages: DataFrame, orders: DataFrame) -> DataFrame:
@@ -106,7 +114,11 @@ def conversation_summary_per_order(messages: DataFrame, orders: DataFrame) -> Da
     feed. The delay runs from the order's first message to its first agent
     message.
     """
-    per_order = messages.groupBy("orderId").agg(*role_aggregates())
+    return summarize_orders(messages.groupBy("orderId").agg(*role_aggregates()), orders)
+
+
+def summarize_orders(per_order: DataFrame, orders: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The per-order summary from per-order role aggregates (plus the ``keep`` columns)."""
     cities = (
         orders.where(F.col("orderId").isNotNull())
         .groupBy("orderId")
@@ -118,9 +130,7 @@ def conversation_summary_per_order(messages: DataFrame, orders: DataFrame) -> Da
         .withColumn("delay", response_delay())
         .withColumn("stage", _stage(any_priority="any_priority"))
     )
-    return conform_summary(rows)
-
-
+    return conform_summary(rows, keep)
 
 
 # Reference SQL (DuckDB) of the thread-grain summary, written as plain joins

@@ -53,6 +53,20 @@ def response_delay(start: str = "conversation_started_at", reply: str = "first_a
     return F.timestamp_diff("SECOND", F.col(start), F.col(reply)).cast("int")
 
 
+def merge_role_aggregates(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge partial role aggregates of the same group (from separate batches) into one row."""
+    return partials.groupBy(*keys).agg(
+        F.min("conversation_started_at").alias("conversation_started_at"),
+        F.max("last_message_time").alias("last_message_time"),
+        F.min("first_agent_message").alias("first_agent_message"),
+        F.min("first_customer_message").alias("first_customer_message"),
+        F.sum("num_messages_agent").cast("int").alias("num_messages_agent"),
+        F.sum("num_messages_customer").cast("int").alias("num_messages_customer"),
+        F.bool_or("resolved").alias("resolved"),
+        F.bool_or("any_priority").alias("any_priority"),
+    )
+
+
 def thread_aggregates(messages: DataFrame) -> DataFrame:
     """One row per thread with the role aggregates (times stay UTC instants)."""
     return messages.groupBy(*THREAD_KEYS).agg(*role_aggregates())

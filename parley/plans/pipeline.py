@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parley.functions.timestamps import CLEANED_MESSAGES_SQL
 from parley.operators.cleaning import clean_messages
 from parley.operators.conversations import conversation_summary
 from parley.schemas import MESSAGE_COLUMNS
@@ -99,3 +100,10 @@ def full_refresh_run(spark: SparkSession, raw_messages: DataFrame, raw_orders: D
     replace_table(spark, build_summary(spark, zones), zones.summary_table)
     export_summary_csv(spark, zones)
     return spark.table(zones.summary_table)
+
+
+# Reference SQL (DuckDB): the raw zone holds the inputs unchanged, and the
+# processed messages are the cleaned messages.
+RAW_ZONE_LANDING_SQL = "SELECT * FROM chat_messages"
+
+EXTRACT_AND_CLEAN_SQL = CLEANED_MESSAGES_SQL + " SELECT * FROM cleaned"

@@ -222,11 +222,25 @@ def streaming_sla_alerts(
         )
         write_facts(facts, facts_path, batch_id)
         touched = facts.select("bucket").distinct()
-        alerts = sla_alerts(facts_of(spark, facts_path, touched), sla_seconds)
-        replace_buckets(alerts.select("orderId", "first_customer_at", "reply_at", "bucket"), alerts_path)
+        alerts = sla_alerts(facts_of(spark, facts_path, touched), sla_seconds).select(
+            "orderId", "first_customer_at", "reply_at", "bucket"
+        )
+        # One marker row (NULL order) per touched bucket, so a bucket whose
+        # alerts all cleared is still replaced, not left with stale rows.
+        markers = touched.select(
+            F.lit(None).cast("long").alias("orderId"),
+            F.lit(None).cast("timestamp").alias("first_customer_at"),
+            F.lit(None).cast("timestamp").alias("reply_at"),
+            "bucket",
+        )
+        replace_buckets(alerts.unionByName(markers), alerts_path)
 
     run_until_caught_up(read_landing_stream(spark, source, files_per_batch), checkpoint, handle)
-    return read_batches(spark, alerts_path, ALERTS).select("orderId", "first_customer_at", "reply_at")
+    return (
+        read_batches(spark, alerts_path, ALERTS)
+        .where(F.col("orderId").isNotNull())
+        .select("orderId", "first_customer_at", "reply_at")
+    )
 
 
 # --- incremental summaries ------------------------------------------------------

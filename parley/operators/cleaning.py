@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from parley.functions.timestamps import (
     REPAIRED_TIME_SQL,
     TIMESTAMP_FORM_SQL,
-    repair_timestamp,
     timestamp_form,
     with_repaired_time,
 )
@@ -41,16 +40,14 @@ def repair_report(raw: DataFrame) -> DataFrame:
     Grouping on the raw text first means the repair runs once per distinct
     text, not once per message.
     """
-    return (
-        raw.groupBy(F.col("messageSentTime").alias("raw_text"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .select("raw_text", repair_timestamp("raw_text").alias("repaired"), "occurrences")
-    )
+    counted = raw.groupBy(F.col("messageSentTime").alias("raw_text")).agg(F.count(F.lit(1)).alias("occurrences"))
+    return with_repaired_time(counted, "raw_text", "repaired").select("raw_text", "repaired", "occurrences")
 
 
 def rejected_timestamps(raw: DataFrame) -> DataFrame:
     """Raw messages whose send time cannot be repaired (NULL included), unchanged."""
-    return raw.where(repair_timestamp("messageSentTime").isNull()).select(*MESSAGE_COLUMNS)
+    repaired = with_repaired_time(raw, "messageSentTime", "_repaired")
+    return repaired.where(F.col("_repaired").isNull()).select(*MESSAGE_COLUMNS)
 
 
 def timestamp_form_profile(raw: DataFrame) -> DataFrame:

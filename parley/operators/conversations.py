@@ -1,6 +1,6 @@
 """The conversation summary, at thread grain and at order grain.
 
-``conversation_summary`` keeps the original job's semantics exactly: one row
+``conversation_summary`` is the thread-grain summary the zones have always held: one row
 per thread, multiplied by the delays of every answered thread of the same
 order and by every distinct city the orders feed gives that order.
 
@@ -134,7 +134,7 @@ def summarize_orders(per_order: DataFrame, orders: DataFrame, keep: list[str] |
 
 
 # Reference SQL (DuckDB) of the thread-grain summary, written as plain joins
-# like the original statement: threads, every answered delay of the order,
+# over threads: every answered delay of the order,
 # and the (order, city) priority flag.
 CONVERSATION_SUMMARY_SQL = THREADS_SQL + """,
 delays AS (

@@ -3,7 +3,7 @@
 Each zone is a catalog database; its tables are Parquet tables stored under
 one lake root, so a new session (or another cluster) re-attaches to the same
 files. Inputs are replaced on every load; the summary can be appended to
-through its declared columns, as the original job did, or replaced.
+through its declared columns (each committed rerun adds the rows again), or replaced.
 """
 
 from __future__ import annotations

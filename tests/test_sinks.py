@@ -21,7 +21,7 @@ def zones_for(scratch_dir) -> Zones:
     return Zones(root=scratch_dir, prefix=f"t{uuid.uuid4().hex[:8]}_")
 
 
-def test_processed_csv_matches_the_original_export(spark, scratch_dir):
+def test_processed_csv_matches_the_golden_export(spark, scratch_dir):
     zones = zones_for(scratch_dir)
     pipeline.extract_and_clean(spark, golden_messages(spark), golden_orders(spark), zones)
     path = f"{zones.folder('processed')}/messages"

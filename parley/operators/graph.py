@@ -31,18 +31,20 @@ def interaction_edges(raw: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` where label is the smallest node id of the node's component.
 
-    Every round is checkpointed (reliably, to the shared folder) before its
-    convergence check, so each round is computed once and its lineage cut.
+    ``edges`` holds every link in both directions. Labels only ever decrease,
+    so the rounds end when none changes. Every round is checkpointed (reliably,
+    to the shared folder) before its convergence check, so each round is
+    computed once and its lineage cut.
     """
     shared_dir(edges.sparkSession)
     edges = edges.checkpoint()
     labels = edges.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label")
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -64,7 +66,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def interaction_components(raw: DataFrame) -> DataFrame:

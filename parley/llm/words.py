@@ -103,3 +103,14 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         part = hashes[np.minimum(places + step, len(hashes) - 1)]
         total = total * np.uint64(_BASE) + np.where(step < left, part, np.uint64(0))
     return mix(total), texts[places]
+
+
+def chains(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How to step through many sequences side by side, given how many elements each has.
+
+    Step ``t`` is at ``first[:active[t]] + t``: the longest sequences come first and end last.
+    """
+    order = np.argsort(-counts, kind="stable")
+    lengths = counts[order]
+    steps = np.arange(lengths[0] if len(lengths) else 0)
+    return (np.cumsum(counts) - counts)[order], np.searchsorted(-lengths, -steps, "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parley.llm import decontamination, line_quality, near_duplicates as near, packing, page_text, personal_data as private
 from parley.llm import exact_duplicates as exact
 from parley.llm import languages as spoken
+from parley.llm import repeated_passages as repeats
 from parley.llm import token_counts as tokens
 
 SEQUENCE_BYTES = 1 << 14
@@ -46,6 +47,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact.exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one holds already, and the digest of the rest."""
+    return repeats.repeats_digest(repeats.remove_repeats(read_table(spark, folder, "documents")))
+
+
 def packed(documents: DataFrame) -> DataFrame:
     """Documents packed into sequences of ``SEQUENCE_BYTES``; texts with the same words are a cluster."""
     words = F.trim(F.regexp_replace(F.lower("text"), r"\s++", " "))

@@ -71,6 +71,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def byte_runs(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` bytes."""
+    powers = 1 << max(20, int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * _powers(_BASE, powers)[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * _powers(_INVERSE, powers)[: max(len(data) - size + 1, 0)])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """The words of the texts that ``text_bytes`` gave."""
     inside = IN_WORD[data]

@@ -8,17 +8,21 @@ point at a level that the text reaches. Two texts agree in a register with the
 probability of their weighted Jaccard similarity. The processes run only until
 every register is filled, so a signature costs little more than reading the text.
 
-Texts that agree in a whole band of registers are candidates. Candidates are
-compared on their full multisets. In every bucket all texts are compared with
-the bucket's first; where that leaves a bucket in several classes, texts of
-different classes are compared too, except those whose distance to the first
-text proves that they are no match (1 - similarity is a metric).
+Texts that agree in a whole band of registers share a bucket. No bucket is compared
+pair by pair, however many texts it holds:
+
+1. All its texts are compared with its head, the text that shares most buckets with others,
+   and so with the original of a group of edited copies.
+2. A text that is no match for the head can still match another one of the bucket, but
+   not without sharing a shingle that the head lacks, unless that one is much shorter. So texts that share
+   such a shingle are compared with one text that has it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -111,21 +115,36 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -
             )
 
 
-def similarity(left: pa.Array, right: pa.Array, size: int = WORDS) -> np.ndarray:
-    """Weighted Jaccard similarity of each pair of texts; 0 if either has no word."""
+class Comparison(NamedTuple):
+    """Weighted Jaccard similarity of pairs of texts, and the shingles that the first text has more often: pair and hash."""
+
+    similarity: np.ndarray
+    pairs: np.ndarray
+    own: np.ndarray
+
+
+def compare(left: pa.Array, right: pa.Array, size: int = WORDS) -> Comparison:
+    """Compare the texts of two columns row by row; the similarity is 0 if either has no word."""
     sides = [multisets(column, size) for column in (left, right)]
     keys = [(texts.astype(np.uint64) << _HASH_BITS) | hashes for texts, hashes, _ in sides]
     _, a, b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-    shared = np.bincount(sides[0][0][a], np.minimum(sides[0][2][a], sides[1][2][b]), len(left))
-    total = sum(np.bincount(texts, counts, len(left)) for texts, _, counts in sides)
-    return shared / np.maximum(total - shared, 1)
+    texts, hashes, counts = sides[0]
+    shared = np.bincount(texts[a], np.minimum(counts[a], sides[1][2][b]), len(left))
+    total = sum(np.bincount(t, c, len(left)) for t, _, c in sides)
+    more = np.ones(len(texts), bool)
+    more[a] = counts[a] > sides[1][2][b]
+    return Comparison(shared / np.maximum(total - shared, 1), texts[more], hashes[more])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text_a", "text_b"):
-            found = pa.array(similarity(part.column("text_a"), part.column("text_b"), size))
-            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), found], ["a", "b", "similarity"])
+            found = compare(part.column("text_a"), part.column("text_b"), size)
+            edges = pa.array(np.searchsorted(found.pairs, np.arange(part.num_rows + 1)), pa.int32())
+            own = pa.ListArray.from_arrays(edges, pa.array(found.own.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("a"), part.column("b"), pa.array(found.similarity), own], ["a", "b", "similarity", "own"]
+            )
 
 
 def near_duplicates(
@@ -159,47 +178,38 @@ def near_duplicates(
     copies = named.groupBy("sum_1", "sum_2").agg(F.min("id").alias("first"))
     members = named.join(copies, ["sum_1", "sum_2"]).select("id", "first", "bands")
     buckets = members.where("id = first").select("id", F.explode("bands").alias("band"))
-    heads = buckets.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("texts")).where("texts > 1")
-    full = buckets.join(heads, "band").select("band", "id", "head").checkpoint()
-
-    texts = rows_in.join(full.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")).checkpoint()
+    full = buckets.join(buckets.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1"), "band").checkpoint()
+    rank = full.groupBy("id").agg(F.struct(F.sum("texts").alias("met"), (-F.col("id")).alias("id")).alias("rank"))
+    heads = full.join(rank, "id").groupBy("band").agg((-F.max("rank")["id"]).alias("head"))
+    to_heads = full.join(heads, "band").where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    texts = rows_in.join(rank.select("id"), "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")).checkpoint()
 
     def compared(pairs: DataFrame) -> DataFrame:
         with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        return with_b.select("a", "b", "text_a", "text_b").mapInArrow(partial(_compare, size=size), "a long, b long, similarity double")
-
-    def classes(links: DataFrame) -> DataFrame:
-        both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionAll(links.select("b", "a"))
-        return connected_components(both).select(F.col("node").alias("id"), F.col("label").alias("class_id"))
-
-    near = F.col("similarity") >= threshold
-    to_head = compared(full.where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()).checkpoint()
-    same = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    found = classes(to_head.where(near).select("a", "b"))
-
-    # Buckets whose texts are still in several classes.
-    distance = to_head.select(F.col("a").alias("id"), F.col("b").alias("head"), (1 - F.col("similarity")).alias("distance"))
-    placed = (
-        full.join(found, "id", "left")
-        .join(distance, ["id", "head"], "left")
-        .select("band", "id", "head", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
-    )
-    mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
-    open_ = placed.join(mixed.select("band"), "band").where("id != head")
-    one, two = open_.alias("one"), open_.alias("two")
-    rest = (
-        one.join(
-            two,
-            (F.col("one.band") == F.col("two.band"))
-            & (F.col("one.class_id") < F.col("two.class_id"))
-            & (F.abs(F.col("one.distance") - F.col("two.distance")) <= 1 - threshold),
+        found = with_b.select("a", "b", "text_a", "text_b").mapInArrow(
+            partial(_compare, size=size), "a long, b long, similarity double, own array<long>"
         )
-        .select(F.col("one.id").alias("a"), F.col("two.id").alias("b"))
-        .distinct()
+        return found.withColumn("near", F.col("similarity") >= threshold)
+
+    first = compared(to_heads).checkpoint()
+    sharing = first.select("a", F.col("b").alias("head"), "near", F.explode("own").alias("shingle"))
+    # One text without a match for each shingle that the head lacks, another one for each shingle.
+    order = F.struct(F.xxhash64("a", "shingle").alias("order"), F.col("a").alias("lead"))
+    leads = (
+        sharing.groupBy("head", "shingle")
+        .agg(F.min(F.when(~F.col("near"), order)).alias("lead"), F.count("*").alias("texts"))
+        .where("lead is not null and texts > 1")
+        .select("head", "shingle", F.col("lead.lead").alias("b"))
+    )
+    second = compared(sharing.join(leads, ["head", "shingle"]).where("a != b").select("a", "b").distinct())
+    links = (
+        first.where("near").select("a", "b")
+        .unionAll(second.where("near").select("a", "b"))
+        .unionAll(members.where("id != first").select("id", "first"))
     )
-    links = to_head.where(near).select("a", "b").unionAll(compared(rest).where(near).select("a", "b")).unionAll(same)
-    final = classes(links)
+    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionAll(links.select("b", "a"))
+    final = connected_components(both).select(F.col("node").alias("id"), F.col("label").alias("class_id"))
     labelled = signed.select("id").join(final, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id")).checkpoint()
     sizes = labelled.groupBy(F.col("class_id").alias("class")).agg(F.count("*").alias("class_size"))
     return labelled.join(sizes, F.col("class_id").eqNullSafe(F.col("class"))).select(

@@ -79,16 +79,9 @@ def find_seeds(data: np.ndarray, offsets: np.ndarray, length: int) -> Seeds:
 def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            ids = part.column("id").to_numpy()
             found = find_seeds(*text_bytes(part.column("text")), length)
-            owner = ids[found.texts]
-            order = np.lexsort((owner, found.hashes))
-            hashes, owner = found.hashes[order], owner[order]
-            new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
-            last = np.append(new[1:], len(hashes)) - 1 if len(new) else new
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[new].view(np.int64)), pa.array(owner[new]), pa.array(owner[last])], ["seed", "low", "high"]
-            )
+            owners = part.column("id").take(pa.array(found.texts))
+            yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), owners], ["seed", "id"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -112,6 +105,13 @@ def _contexts(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast)
             )
 
 
+def _owned(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The contexts of each slice once, with the smallest id among their texts."""
+    for batch in _contexts(batches, length, bitmap):
+        once = pa.Table.from_batches([batch]).group_by(["seed", "context"]).aggregate([("id", "min")])
+        yield from once.select(["seed", "context", "id_min"]).rename_columns(["seed", "context", "owner"]).to_batches()
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """The suffix array of a text, by ranks of twice the length in each round."""
     size = len(text)
@@ -189,6 +189,9 @@ def _index(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 
     for batch in batches:
         for seed, context, owner in zip(*(column.to_pylist() for column in batch.columns)):
+            if seeds and seed == seeds[-1] and context == contexts[-1]:
+                owners[-1] = min(owners[-1], owner)
+                continue
             if held > INDEX_BYTES and seed != seeds[-1]:
                 yield indexed()
                 held = 0
@@ -265,15 +268,14 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     spark = documents.sparkSession
     rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     named = rows.where(F.col("id").isNotNull())
-    seeds = named.mapInArrow(partial(_seeds, length=length), "seed long, low long, high long").groupBy("seed")
-    shared = seeds.agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("seed")
+    seeds = named.mapInArrow(partial(_seeds, length=length), "seed long, id long").groupBy("seed")
+    shared = seeds.agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("seed")
     bitmap = spark.sparkContext.broadcast(_bitmap(shared))
     places = named.mapInArrow(partial(_contexts, length=length, bitmap=bitmap), "id long, seed long, context binary, start long")
     owners = (
-        places.groupBy("seed", "context")
-        .agg(F.min("id").alias("owner"))
+        named.mapInArrow(partial(_owned, length=length, bitmap=bitmap), "seed long, context binary, owner long")
         .repartition("seed")
-        .sortWithinPartitions("seed")
+        .sortWithinPartitions("seed", "context")
         .mapInArrow(partial(_index, length=length), "seed long, context binary, owners array<long>")
         .select("seed", F.xxhash64("context").alias("context"), "owners")
     )

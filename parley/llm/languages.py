@@ -24,6 +24,7 @@ TEXTS_PER_LANGUAGE = 1000
 SWITCH_PENALTY = 12.0
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
+SLICES = 4
 _OUTSIDE = 60.0
 
 _CODES = np.arange(256)
@@ -150,32 +151,38 @@ def learn_languages(
     return Languages(names, scores.astype(np.float32), used >= 0.05 * np.maximum(used.sum(axis=0), 1))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Slices of the batches, a few at a time: long texts are labelled side by side, in bounded memory."""
+    for batch in batches:
+        parts = list(slices(batch, "text"))
+        for start in range(0, len(parts), SLICES):
+            yield parts[start : start + SLICES]
+
+
 def _label(batches: Iterator[pa.RecordBatch], known: Languages, penalty: float) -> Iterator[pa.RecordBatch]:
     fields = [pa.field("start", pa.int32()), pa.field("end", pa.int32()), pa.field("lang", pa.string())]
-    for batch in batches:
+    names = pa.array(known.names)
+    for parts in _parts(batches):
         found, before = [], 0
-        for part in slices(batch, "text"):
-            texts, starts, ends, letters, scores = word_scores(known, part.column("text"))
-            found.append((texts + before, starts, ends, letters, scores))
+        for part in parts:
+            texts, *rest = word_scores(known, part.column("text"))
+            found.append((texts + before, *rest))
             before += part.num_rows
-        if not found:
-            continue
         texts, starts, ends, letters, scores = (np.concatenate(x) for x in zip(*found))
         del found
         labels = best_labels(scores, np.bincount(texts, minlength=before), penalty)
         shares = np.bincount(texts * len(known.names) + labels, letters, before * len(known.names)).reshape(before, -1)
         cuts = np.flatnonzero((np.diff(texts, prepend=-1) != 0) | (np.diff(labels, prepend=-1) != 0))
         last = np.append(cuts[1:], len(texts)) - 1 if len(cuts) else cuts
-        names = pa.array(known.names)
         spans = pa.StructArray.from_arrays(
             [pa.array(starts[cuts], pa.int32()), pa.array(ends[last], pa.int32()), names.take(pa.array(labels[cuts]))], fields=fields
         )
         edges = pa.array(np.searchsorted(texts[cuts], np.arange(before + 1)), pa.int32())
         total = np.maximum(shares.sum(axis=1), 1)
+        rows = pa.Table.from_batches(parts).combine_chunks()
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("id"),
-                batch.column("lettered"),
+                *(rows.column(name).combine_chunks() for name in ("id", "lettered")),
                 names.take(pa.array(shares.argmax(axis=1))),
                 pa.array(shares.max(axis=1) / total),
                 pa.ListArray.from_arrays(edges, spans),

@@ -21,6 +21,7 @@ from parley.operators import (
     graph,
     landings,
     models,
+    operational,
     quality,
     sketches,
     threads,
@@ -29,9 +30,9 @@ from parley.operators import (
 from parley.plans import merge, pipeline
 from parley.streaming import landings as landing_stream
 from parley.schemas import CONVERSATION_COLUMNS, CONVERSATIONS, MESSAGE_COLUMNS
-from parley.session import ensure_utc, lake_root, run_dir
+from parley.session import ensure_utc, is_local, lake_root, run_dir
 from parley.sources import files, inputs, jdbc
-from parley.sources.tables import Zones, append_table, create_zone_tables, replace_table, run_sql_file
+from parley.sources.tables import Zones, append_table, create_zone_tables, replace_table, run_sql_file, store_table
 
 
 def default_zones(spark: SparkSession) -> Zones:
@@ -76,7 +77,7 @@ def answered_thread_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_priority_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Per known (order, city) with messages: did any message carry priority."""
-    return threads.order_priority_stage(_cleaned(spark, folder), inputs.read_orders(spark, folder))
+    return threads.order_priority_stage(inputs.read_messages(spark, folder), inputs.read_orders(spark, folder))
 
 
 def messages_with_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +180,7 @@ def unanswered_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolved_without_agent(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved threads in which the agent never wrote."""
-    return quality.resolved_without_agent(threads.thread_metrics(_cleaned(spark, folder)))
+    return quality.resolved_without_agent(inputs.read_messages(spark, folder))
 
 
 # --- activity and service levels -------------------------------------------
@@ -357,8 +358,10 @@ def landed_json_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid landed records with the reason."""
-    return landings.landing_quarantine(inputs.read_landings(spark, folder))
+    """Invalid landed records with the reason, also kept in a quarantine table of their own."""
+    zones = default_zones(spark)
+    found = landings.landing_quarantine(inputs.read_landings(spark, folder))
+    return store_table(spark, found, zones, "processed", "invalid_landings")
 
 
 def landing_file_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,9 +410,9 @@ def summary_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_table_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the summary to an emptied transformed table twice; returns the table."""
+    """Append the summary twice to an emptied table of its own; returns the table."""
     ensure_utc(spark)
-    zones = default_zones(spark)
+    zones = Zones(root=lake_root(spark), prefix="append_")
     create_zone_tables(spark, zones)
     replace_table(spark, spark.createDataFrame([], CONVERSATIONS), zones.summary_table)
     out = run_dir(spark, "summary_table_append")
@@ -427,7 +430,7 @@ def jdbc_zone_publish(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     url = spark.conf.get(JDBC_URL_CONF, None)
     if not url:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {JDBC_URL_CONF} to the database to publish to")
         url = "jdbc:derby:memory:parley_zones;create=true"
     out = run_dir(spark, "jdbc_zone_publish")
@@ -486,7 +489,7 @@ def streaming_sla_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landings into an alert table of orders waiting too long for an agent."""
     root = run_dir(spark, "streaming_sla_alerts")
     return landing_stream.streaming_sla_alerts(
-        spark, _landing_source(folder), f"{root}/facts", f"{root}/alerts", f"{root}/checkpoint"
+        spark, _landing_source(folder), root
     )
 
 
@@ -510,3 +513,60 @@ def summary_upsert_by_order(spark: SparkSession, folder: str) -> DataFrame:
         _landing_source(folder),
         run_dir(spark, "summary_upsert_by_order"),
     )
+
+
+# --- operations -----------------------------------------------------------------
+
+
+def _with_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned messages of the bulk export, and those of the valid landed records."""
+    return _cleaned(spark, folder), landings.cleaned_landed_messages(inputs.read_landings(spark, folder)).select(*MESSAGE_COLUMNS)
+
+
+def json_array_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both exports as JSON array files and load them under their declared types; returns the messages."""
+    out = run_dir(spark, "json_array_scan")
+    for name, rows in (("messages", inputs.read_messages(spark, folder)), ("orders", inputs.read_orders(spark, folder))):
+        files.write_json_arrays(rows, f"{out}/exports/{name}")
+        files.read_json(spark, f"{out}/exports/{name}", rows.schema).write.parquet(f"{out}/loaded/{name}")
+    return spark.read.parquet(f"{out}/loaded/messages")
+
+
+def orders_lookup_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the orders lookup and the quarantine of rows that can't be in it; returns the lookup."""
+    orders, zones = inputs.read_orders(spark, folder), default_zones(spark)
+    lookup = store_table(spark, operational.orders_lookup(orders), zones, "processed", "orders_lookup")
+    store_table(spark, operational.orders_lookup_rejects(orders, lookup), zones, "processed", "orders_lookup_rejects")
+    return lookup
+
+
+def summary_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations that landed messages add or change, and in which columns."""
+    history, landed = _with_landed(spark, folder)
+    return operational.summary_change_feed(history, landed, inputs.read_orders(spark, folder))
+
+
+def message_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages expected in each hour of the coming week."""
+    return operational.message_volume_forecast(_cleaned(spark, folder))
+
+
+def agent_first_reply_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Median first agent reply per weekday and hour."""
+    return operational.agent_first_reply_by_hour(threads.thread_aggregates(_cleaned(spark, folder)))
+
+
+def city_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Open conversations per city at the end of each day."""
+    return operational.city_backlog_daily(_per_order(spark, folder), inputs.read_orders(spark, folder))
+
+
+def landing_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads that landed more than once."""
+    return operational.landing_duplicate_records(inputs.read_landings(spark, folder))
+
+
+def reopened_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations in which the customer wrote again after they were resolved."""
+    history, landed = _with_landed(spark, folder)
+    return operational.reopened_conversations(history.unionByName(landed))

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from parley.functions.timestamps import CLEANED_MESSAGES_SQL, to_wall_clock
 from parley.operators.threads import (
     ROLE_AGGREGATES_SQL,
-    THREADS_SQL,
     first_message_by,
     response_delay,
     role_aggregates,
@@ -133,28 +132,6 @@ def summarize_orders(per_order: DataFrame, orders: DataFrame, keep: list[str] |
     return conform_summary(rows, keep)
 
 
-# Reference SQL (DuckDB) of the thread-grain summary, written as plain joins
-# over threads: every answered delay of the order,
-# and the (order, city) priority flag.
-CONVERSATION_SUMMARY_SQL = THREADS_SQL + """,
-delays AS (
-    SELECT orderId, date_diff('second', conversation_started_at, first_agent_message) AS delay
-    FROM threads WHERE first_agent_message IS NOT NULL
-),
-stages AS (
-    SELECT o.orderId, o.cityCode, max(CASE WHEN m.priority THEN 1 ELSE 0 END) AS stage
-    FROM delivery_orders o JOIN cleaned m ON o.orderId = m.orderId
-    GROUP BY o.orderId, o.cityCode
-)
-SELECT t.orderId AS order_id, s.cityCode AS city_code, t.first_agent_message, t.first_customer_message,
-       t.num_messages_agent, t.num_messages_customer,
-       CASE WHEN t.first_customer_message < t.first_agent_message THEN 'customer' ELSE 'agent' END AS first_message_by,
-       t.conversation_started_at, CAST(d.delay AS INTEGER) AS first_response_time_delay_seconds,
-       t.last_message_time, CAST(s.stage AS VARCHAR) AS last_message_order_stage, t.resolved
-FROM threads t
-LEFT JOIN delays d ON t.orderId = d.orderId
-LEFT JOIN stages s ON t.orderId = s.orderId"""
-
 # Reference SQL (DuckDB): a ``per_order`` CTE with the per-order summary.
 PER_ORDER_SQL = (
     CLEANED_MESSAGES_SQL

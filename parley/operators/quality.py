@@ -151,10 +151,18 @@ def unanswered_orders(messages: DataFrame) -> DataFrame:
     )
 
 
-def resolved_without_agent(thread_metrics: DataFrame) -> DataFrame:
-    """Threads marked resolved in which the agent never wrote."""
-    return thread_metrics.where(F.col("resolved") & (F.col("num_messages_agent") == 0)).select(
-        "orderId", "customerId", "agentId", "num_messages_customer"
+def resolved_without_agent(messages: DataFrame) -> DataFrame:
+    """Threads marked resolved in which the agent never wrote. Send times play no part, so none is read."""
+    return (
+        messages.groupBy("orderId", "customerId", "agentId")
+        .agg(
+            F.count_if(is_customer()).cast("int").alias("num_messages_customer"),
+            F.count_if(is_agent()).alias("_agent"),
+            F.bool_or("resolution").alias("_resolved"),
+        )
+        .where("_resolved and _agent = 0")
+        .drop("_agent", "_resolved")
+        .select("orderId", "customerId", "agentId", "num_messages_customer")
     )
 
 

@@ -9,7 +9,7 @@ is cheaper than any sketch merge and trivially within the error bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.roles import is_agent
@@ -43,17 +43,14 @@ def approx_first_response_quantiles(
 def heavy_hitter_agents(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Agents that sent at least ``share`` of all message rows, with their message count.
 
-    One pass: rows are counted per sending agent (NULL for rows no agent
-    sent), and the total is the sum over those few groups.
+    Rows are counted per sending agent; the total is one more count, which reads no column.
     """
-    per_sender = raw.groupBy(F.when(is_agent(), F.col("agentId")).alias("agentId")).agg(
-        F.count(F.lit(1)).alias("est_messages")
-    )
-    total = F.sum("est_messages").over(Window.partitionBy())
+    least = share * raw.count()
     return (
-        per_sender.withColumn("_total", total)
-        .where(F.col("agentId").isNotNull() & (F.col("est_messages") >= F.lit(share) * F.col("_total")))
-        .select("agentId", "est_messages")
+        raw.where(is_agent())
+        .groupBy("agentId")
+        .agg(F.count(F.lit(1)).alias("est_messages"))
+        .where(F.col("est_messages") >= least)
     )
 
 

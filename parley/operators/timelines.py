@@ -15,6 +15,7 @@ from parley.functions.roles import sender_side
 from parley.functions.timestamps import CLEANED_MESSAGES_SQL
 from parley.operators.conversations import PER_ORDER_SQL
 from parley.operators.threads import THREADS_SQL
+from parley.session import shared_dir
 
 TS = "messageSentTime"
 
@@ -60,28 +61,49 @@ def conversation_transcripts(messages: DataFrame) -> DataFrame:
 def message_reply_gaps(messages: DataFrame) -> DataFrame:
     """Per order: timed customer messages, how many got an agent reply, mean and max wait.
 
-    A customer message's reply is the earliest agent message of the order at
-    or after it. Walking each order's messages from the latest back, a running
-    minimum over agent times gives that reply in one linear pass.
+    A customer message's reply is the earliest agent message of the order at or after it. It is looked for within the
+    day first; what a day leaves open is answered by the next day with an agent message. So no task sorts more than a day of an order.
     """
-    side = sender_side()
-    rows = _timed_order_messages(messages).select(
-        "orderId", F.col(TS).alias("t"), side.alias("side")
-    ).where(F.col("side") != "other")
+    agent, customer = F.col("side") == "agent", F.col("side") == "customer"
+    rows = (
+        _timed_order_messages(messages)
+        .select("orderId", F.col(TS).alias("t"), F.to_date(TS).alias("day"), sender_side().alias("side"))
+        .where(agent | customer)
+    )
     backwards = (
-        Window.partitionBy("orderId")
-        .orderBy(F.col("t").desc(), F.when(F.col("side") == "agent", 0).otherwise(1))
+        Window.partitionBy("orderId", "day")
+        .orderBy(F.col("t").desc(), F.when(agent, 0).otherwise(1))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    replied = rows.withColumn(
-        "reply", F.min(F.when(F.col("side") == "agent", F.col("t"))).over(backwards)
-    ).where(F.col("side") == "customer")
     wait = F.timestamp_diff("SECOND", F.col("t"), F.col("reply"))
-    return replied.groupBy("orderId").agg(
-        F.count(F.lit(1)).alias("customer_messages"),
-        F.count("reply").alias("answered"),
-        F.avg(wait).alias("mean_wait_seconds"),
-        F.max(wait).cast("long").alias("max_wait_seconds"),
+    left = F.when(customer & F.col("reply").isNull(), F.unix_seconds("t"))
+    days = (
+        rows.withColumn("reply", F.min(F.when(agent, F.col("t"))).over(backwards))
+        .groupBy("orderId", "day")
+        .agg(
+            F.count_if(customer).alias("customer_messages"),
+            F.count(F.when(customer, F.col("reply"))).alias("answered"),
+            F.coalesce(F.sum(F.when(customer, wait)), F.lit(0)).alias("waited"),
+            F.max(F.when(customer, wait)).alias("longest"),
+            F.count(left).alias("left"),
+            F.coalesce(F.sum(left), F.lit(0)).alias("left_since"),
+            F.min(left).alias("left_first"),
+            F.min(F.when(agent, F.unix_seconds("t"))).alias("first_agent"),
+        )
+    )
+    later = Window.partitionBy("orderId").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    replied = F.when(F.col("next").isNotNull(), F.col("left")).otherwise(0)
+    return (
+        days.withColumn("next", F.min("first_agent").over(later))
+        .groupBy("orderId")
+        .agg(
+            F.sum("customer_messages").alias("customer_messages"),
+            F.sum(F.col("answered") + replied).alias("answered"),
+            F.sum(F.col("waited") + F.coalesce(F.col("left") * F.col("next") - F.col("left_since"), F.lit(0))).alias("waited"),
+            F.max(F.greatest("longest", F.col("next") - F.col("left_first"))).alias("max_wait_seconds"),
+        )
+        .where("customer_messages > 0")
+        .select("orderId", "customer_messages", "answered", F.try_divide("waited", "answered").alias("mean_wait_seconds"), "max_wait_seconds")
     )
 
 
@@ -105,25 +127,33 @@ def agent_handoffs(messages: DataFrame) -> DataFrame:
 def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each order's chat split by silences longer than ``gap_seconds``.
 
-    Uses Spark's session windows, which merge events whose gap is at most
-    ``gap_seconds``; sessions are then numbered per order in time order.
+    Each day of an order is cut at its silences first; pieces that midnight alone divides are then joined.
     """
-    sessions = (
+    gap = F.lit(gap_seconds * 1_000_000)
+
+    def number(keys: list[str], start: str, end: str) -> Column:
+        order = Window.partitionBy(*keys).orderBy(start)
+        silence = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order))
+        return F.coalesce(silence > gap, F.lit(True)).cast("int")
+
+    def running(keys: list[str], start: str) -> Window:
+        return Window.partitionBy(*keys).orderBy(start).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    day = ["orderId", "day"]
+    pieces = (
         _timed_order_messages(messages)
-        .groupBy("orderId", F.session_window(TS, f"{gap_seconds} seconds").alias("w"))
-        .agg(
-            F.min(TS).alias("session_start"),
-            F.max(TS).alias("session_end"),
-            F.count(F.lit(1)).alias("messages"),
-        )
+        .groupBy("orderId", F.to_date(TS).alias("day"), F.col(TS).alias("t"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("new", number(day, "t", "t"))
+        .withColumn("piece", F.sum("new").over(running(day, "t")))
+        .groupBy("orderId", "day", "piece")
+        .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.sum("n").alias("n"))
     )
-    order = Window.partitionBy("orderId").orderBy("session_start")
-    return sessions.select(
-        "orderId",
-        F.row_number().over(order).cast("int").alias("session_no"),
-        "session_start",
-        "session_end",
-        "messages",
+    return (
+        pieces.withColumn("new", number(["orderId"], "start", "end"))
+        .withColumn("session_no", F.sum("new").over(running(["orderId"], "start")).cast("int"))
+        .groupBy("orderId", "session_no")
+        .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("n").alias("messages"))
     )
 
 
@@ -131,9 +161,8 @@ def concurrent_conversations_per_agent(threads: DataFrame) -> DataFrame:
     """Peak number of an agent's threads open at one instant, per UTC day.
 
     A thread is open over [start, last]. Each thread is cut into one piece
-    per day it touches; a sweep over piece starts (+1) and ends (-1, after
-    any start at the same instant, since ends are inclusive) gives the open
-    count, and its running maximum per (agent, day) the peak.
+    per day it touches. Starts and ends are summed per instant first, so a busy agent's day has as many rows as
+    instants; a sweep over them gives the open count (ends are inclusive), and its maximum per (agent, day) the peak.
     """
     spans = threads.where(
         F.col("agentId").isNotNull() & F.col("conversation_started_at").isNotNull()
@@ -148,61 +177,54 @@ def concurrent_conversations_per_agent(threads: DataFrame) -> DataFrame:
             F.col("e"), F.date_add("day", 1).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")
         ).alias("pe"),
     )
-    events = pieces.select("agentId", "day", F.col("ps").alias("at"), F.lit(1).alias("delta")).unionByName(
-        pieces.select("agentId", "day", F.col("pe").alias("at"), F.lit(-1).alias("delta"))
-    )
-    sweep = (
-        Window.partitionBy("agentId", "day")
-        .orderBy("at", F.col("delta").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at = lambda column, opened, closed: F.struct(F.col(column).alias("at"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+    events = (
+        pieces.select("agentId", "day", F.explode(F.array(at("ps", 1, 0), at("pe", 0, 1))).alias("e"))
+        .groupBy("agentId", "day", "e.at")
+        .agg(F.sum("e.opened").alias("opened"), F.sum("e.closed").alias("closed"))
     )
+    sweep = Window.partitionBy("agentId", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    still_open = F.sum(F.col("opened") - F.col("closed")).over(sweep) + F.col("closed")
     return (
-        events.withColumn("open", F.sum("delta").over(sweep))
+        events.withColumn("open", still_open)
         .groupBy("agentId", "day")
         .agg(F.max("open").cast("int").alias("peak_open_threads"))
     )
 
 
-def hour_range(start: Column, end: Column) -> Column:
-    """Every hour start from the hour of ``start`` through the hour of ``end``."""
-    return F.sequence(F.date_trunc("hour", start), F.date_trunc("hour", end), F.expr("INTERVAL 1 HOUR"))
-
-
 def open_backlog_hourly(per_order: DataFrame) -> DataFrame:
     """At every UTC hour boundary: open conversations and those still waiting for an agent.
 
-    Each conversation is expanded to the hour starts it is open at
-    (start <= hour < last message); the full hour range comes from one
-    aggregate row, so hours with nothing open count zero.
+    A conversation is open at hours from its start up to, but not at, its last message. It adds one at the first of them and
+    takes one away after the last; the changes per hour are a small table, from which both the range and the counts follow.
     """
-    known = per_order.where(
-        F.col("order_id").isNotNull() & F.col("conversation_started_at").isNotNull()
-    ).select(
-        F.col("conversation_started_at").cast("timestamp").alias("s"),
-        F.col("last_message_time").cast("timestamp").alias("e"),
-        F.col("first_agent_message").cast("timestamp").alias("a"),
-    )
-    first_hour = F.date_trunc("hour", F.col("s"))
-    first_open = F.when(first_hour == F.col("s"), first_hour).otherwise(first_hour + F.expr("INTERVAL 1 HOUR"))
-    last_open = F.date_trunc("hour", F.col("e") - F.expr("INTERVAL 1 MICROSECOND"))
-    opened = (
-        known.withColumn("_first", first_open)
-        .withColumn("_last", last_open)
-        .where(F.col("_first") <= F.col("_last"))
-        .withColumn("hour", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))))
-        .groupBy("hour")
-        .agg(
-            F.count(F.lit(1)).alias("open_conversations"),
-            F.count_if(F.col("a").isNull() | (F.col("a") > F.col("hour"))).alias("waiting_for_agent"),
-        )
+    shared_dir(per_order.sparkSession)
+    known = per_order.where(F.col("order_id").isNotNull() & F.col("conversation_started_at").isNotNull())
+
+    def hour_from(name: str) -> Column:
+        """The first hour boundary at or after a time, in hours since 1970."""
+        return F.ceil(F.unix_micros(F.col(name).cast("timestamp")) / 3_600_000_000)
+
+    opened, closed = hour_from("conversation_started_at"), hour_from("last_message_time")
+    served = F.greatest(opened, F.least(closed, hour_from("first_agent_message")))
+    first = F.floor(F.unix_micros(F.col("conversation_started_at").cast("timestamp")) / 3_600_000_000)
+    last = F.floor(F.unix_micros(F.col("last_message_time").cast("timestamp")) / 3_600_000_000)
+
+    def change(at: Column, open_: int, waiting: int, inside: bool = False) -> Column:
+        return F.struct(at.alias("id"), F.lit(open_).alias("open"), F.lit(waiting).alias("waiting"), F.lit(inside).alias("inside"))
+
+    changes = (
+        known.select(F.explode(F.array(change(opened, 1, 1), change(closed, -1, 0), change(served, 0, -1), change(first, 0, 0, True), change(last, 0, 0, True))).alias("c"))
+        .groupBy("c.id")
+        .agg(F.sum("c.open").alias("open"), F.sum("c.waiting").alias("waiting"), F.bool_or("c.inside").alias("inside"))
+        .checkpoint()
     )
-    hours = known.agg(F.min("s").alias("lo"), F.max("e").alias("hi")).select(
-        F.explode(hour_range(F.col("lo"), F.col("hi"))).alias("hour")
-    )
-    return hours.join(opened, "hour", "left").select(
-        "hour",
-        F.coalesce("open_conversations", F.lit(0)).cast("long").alias("open_conversations"),
-        F.coalesce("waiting_for_agent", F.lit(0)).cast("long").alias("waiting_for_agent"),
+    low, high = changes.where("inside").agg(F.min("id"), F.max("id")).first()
+    hours = per_order.sparkSession.range(low or 0, high + 1 if high is not None else 0)
+    so_far = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count = lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("long")
+    return hours.join(changes, "id", "left").select(
+        F.timestamp_seconds(F.col("id") * 3600).alias("hour"), count("open").alias("open_conversations"), count("waiting").alias("waiting_for_agent")
     )
 
 
@@ -244,43 +266,33 @@ def message_volume_anomalies(messages: DataFrame, days: int = 7, threshold: floa
     """Hours whose message count departs from the same hour of the previous ``days`` days.
 
     Flags hour h when |count(h) - mean| > threshold * population std of the
-    counts at h - 24k (k = 1..days), all inside the observed range; zero
-    counts fill the gaps. The hourly series is as long as the time span, not
-    the data, so it is small however large the input.
+    counts at h - 24k (k = 1..days), all inside the observed range. An hour without messages that follows
+    ``days`` such hours can't depart, so only hours with messages and the same hours of the following days are looked at.
     """
+    shared_dir(messages.sparkSession)
     counts = (
         messages.where(F.col(TS).isNotNull())
-        .groupBy(F.date_trunc("hour", TS).alias("hour"))
+        .groupBy(F.floor(F.unix_seconds(TS) / 3600).alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
-    hours = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).select(
-        F.explode(hour_range(F.col("lo"), F.col("hi"))).alias("hour")
-    )
-    series = hours.join(counts, "hour", "left").select("hour", F.coalesce("n", F.lit(0)).alias("messages"))
-    same_hour = Window.partitionBy(F.hour("hour")).orderBy("hour")
-    lagged = [F.lag("messages", k).over(same_hour) for k in range(1, days + 1)]
-    with_base = series.select("hour", "messages", F.array(*lagged).alias("_base"))
-    mean = F.aggregate("_base", F.lit(0.0), lambda acc, x: acc + x) / days
-    with_stats = with_base.where(F.size(F.filter("_base", lambda x: x.isNull())) == 0).withColumn(
-        "baseline_mean", mean
-    )
-    variance = (
-        F.aggregate(
-            "_base",
-            F.lit(0.0),
-            lambda acc, x: acc + (x - F.col("baseline_mean")) * (x - F.col("baseline_mean")),
-        )
-        / days
-    )
+    low, high = counts.agg(F.min("hour"), F.max("hour")).first()
+    own = F.sum(F.when(F.col("k") == 0, F.col("n")))
+    mean = F.aggregate("base", F.lit(0.0), lambda total, n: total + n) / days
+    spread = F.aggregate("base", F.lit(0.0), lambda total, n: total + (n - F.col("baseline_mean")) * (n - F.col("baseline_mean")))
+    quiet = (days - F.size("base")) * F.col("baseline_mean") * F.col("baseline_mean")
     return (
-        with_stats.withColumn("baseline_std", F.sqrt(variance))
+        counts.select("hour", "n", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("k"))
+        .groupBy((F.col("hour") + 24 * F.col("k")).alias("hour"))
+        .agg(F.coalesce(own, F.lit(0)).alias("messages"), F.collect_list(F.when(F.col("k") > 0, F.col("n"))).alias("base"))
+        .where(F.col("hour").between((low or 0) + 24 * days, high or 0))
+        .withColumn("baseline_mean", mean)
+        .withColumn("baseline_std", F.sqrt((spread + quiet) / days))
         .where(F.abs(F.col("messages") - F.col("baseline_mean")) > threshold * F.col("baseline_std"))
-        .select("hour", F.col("messages").cast("long").alias("messages"), "baseline_mean", "baseline_std")
+        .select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "messages", "baseline_mean", "baseline_std")
     )
 
 
-
-
 # Reference SQL (DuckDB) of the operators above, built on the ``cleaned``,
 # ``threads`` and ``per_order`` CTEs. Sequences are computed by brute force
 # (correlated subqueries, self-joins) to check the window plans.

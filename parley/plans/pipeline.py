@@ -65,7 +65,7 @@ def extract_and_clean(spark: SparkSession, raw_messages: DataFrame, raw_orders:
 
     Returns the processed messages as stored. The cleaning is one map-side
     projection; the processed table is written once and the CSV exported
-    from it, so messages are scanned once.
+    from it. The raw copy reads the input once more.
     """
     ensure_utc(spark)
     create_zone_tables(spark, zones)

@@ -41,6 +41,12 @@ def build_session(master: str = "local[*]", app_name: str = "parley", **conf: st
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process on one machine."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -58,7 +64,7 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors; "
             "parley keeps zones, stream progress and lineage cuts there"

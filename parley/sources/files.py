@@ -39,6 +39,19 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType, array_per_fi
     )
 
 
+def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write ``df`` as files that each hold one JSON array of objects; NULL fields are written as null."""
+    record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    (
+        df.select(record.alias("record"), F.floor(F.monotonically_increasing_id() / rows_per_file).alias("file"))
+        .groupBy("file")
+        .agg(F.concat(F.lit("["), F.array_join(F.collect_list("record"), ",\n"), F.lit("]")).alias("value"))
+        .select("value")
+        .write.option("maxRecordsPerFile", 1)
+        .text(path)
+    )
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Replace ``path`` with JSON Lines part files; NULL fields are written as null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
@@ -61,7 +74,8 @@ def csv_ready(df: DataFrame, time_format: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, time_format: str) -> None:
     """Replace ``path`` with a CSV export of ``df`` (see the module notes)."""
-    csv_ready(df, time_format).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    # The writer quotes a line that begins with the comment character, so that is one no text has.
+    csv_ready(df, time_format).write.mode("overwrite").options(**CSV_OPTIONS).option("comment", "\u0001").csv(path)
 
 
 def csv_field(value: Column) -> Column:

@@ -25,12 +25,16 @@ _DECLARED = {
 }
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns of ``schema`` in order, cast to their types.
+WIDENED = {"bigint": {"tinyint", "smallint", "int"}, "int": {"tinyint", "smallint"}, "timestamp": {"timestamp_ntz"}}
+"""Stored types that hold nothing but values of the declared type."""
+
 
-    Casting is exact for matching types and fails under ANSI mode for values
-    that do not fit.
-    """
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the declared columns of ``schema`` in order; fails on a column of another type instead of converting it."""
+    for field in schema.fields:
+        stored, declared = df.schema[field.name].dataType.simpleString(), field.dataType.simpleString()
+        if stored != declared and stored not in WIDENED.get(declared, ()):
+            raise TypeError(f"column {field.name} is {stored}, not {declared}")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -139,6 +139,14 @@ def append_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     _by_table_columns(spark, df, table).write.insertInto(table, overwrite=False)
 
 
+def store_table(spark: SparkSession, df: DataFrame, zones: Zones, zone: str, name: str) -> DataFrame:
+    """Replace the table ``name`` of a zone with ``df``, creating it if missing; returns the table."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zones.database(zone)}` LOCATION '{zones.root}/tables/{zones.database(zone)}'")
+    table = zones.table(zone, name)
+    df.write.mode("overwrite").format("parquet").option("path", zones.table_path(zone, name)).saveAsTable(table)
+    return spark.table(table)
+
+
 def table_scan(spark: SparkSession, table: str) -> DataFrame:
     """A stored table, read in full."""
     return spark.table(table)

@@ -7,13 +7,15 @@ stopped job resumes where it left off. Every sink is written in
 failure replaces its own output instead of adding it twice:
 
 * plain outputs go to ``<path>/batch_id=<id>``, overwritten on replay;
-* incremental summaries keep *facts* (mergeable partial aggregates: min,
-  max, counts, boolean-or) partitioned by ``(bucket, batch_id)``, where the
-  bucket is a hash of the order id. A batch writes its facts, then recomputes
-  only the buckets it touched and replaces those bucket partitions of the
-  output (dynamic partition overwrite). Late records simply become facts of a
-  later batch, so nothing is dropped for lateness, and the result does not
+* summaries and alerts keep one merged state per bucket of orders (see
+  ``parley.streaming.state``). A batch merges its records into the buckets it
+  touches and replaces those buckets of the output. Late records are merged
+  like any other, so nothing is dropped for lateness, and the result does not
   depend on how records are split into batches.
+
+``buckets`` is a setting of a stream's folder and must stay as it is once the
+folder is in use. A batch reads and writes whole buckets, so choose it by the state's size:
+a bucket of 100 MB to 1 GB is read and written in seconds.
 """
 
 from __future__ import annotations
@@ -26,11 +28,13 @@ from pyspark.sql import types as T
 
 from parley.functions.roles import is_agent, is_customer
 from parley.functions.timestamps import with_repaired_time
+from parley.operators.cleaning import clean_messages
 from parley.operators.conversations import summarize_orders, summarize_threads
-from parley.operators.landings import cleaned_landed_messages, landing_quarantine, parse_landings
+from parley.operators.landings import landing_quarantine, parse_landings
 from parley.operators.threads import THREAD_KEYS, merge_role_aggregates, role_aggregates
 from parley.schemas import LANDINGS, MESSAGE_COLUMNS
 from parley.session import ensure_utc
+from parley.streaming.state import BucketState, bucket_of, write_buckets
 
 DEFAULT_BUCKETS = 32
 
@@ -71,48 +75,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batch folders written under ``path``, without the batch id."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception as error:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def order_bucket(buckets: int) -> F.Column:
-    """Bucket of a row's order; NULL orders spread by customer and agent."""
-    key = F.coalesce(F.col("orderId"), F.xxhash64("customerId", "agentId"))
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def write_facts(facts: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's fact partitions (one per touched bucket)."""
-    (
-        facts.withColumn("batch_id", F.lit(batch_id))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id")
-        .parquet(path)
-    )
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/batch_id=-1")
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
-def replace_buckets(rows: DataFrame, path: str) -> None:
-    """Replace the output partitions of the buckets present in ``rows``."""
-    (
-        rows.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The invalid records of ``parse_landings`` rows, unchanged, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("landing_id", "file_name", "record_no", "payload", "reason")
 
 
-def facts_of(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame:
-    """Facts of the touched buckets (partition-pruned by the semi join)."""
-    return spark.read.parquet(path).join(touched, "bucket", "left_semi").drop("batch_id")
+def quarantine_schema(spark: SparkSession) -> T.StructType:
+    """Columns of the quarantine outputs."""
+    return landing_quarantine(spark.createDataFrame([], LANDINGS)).schema
 
 
 # --- validation --------------------------------------------------------------
@@ -126,23 +102,14 @@ def streaming_landing_validation(
     ensure_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_landings(batch)
-        write_batch(
-            parsed.where(F.col("reason").isNull()).select("landing_id", "file_name", "landed_at", *MESSAGE_COLUMNS),
-            valid_path,
-            batch_id,
-        )
-        write_batch(
-            parsed.where(F.col("reason").isNotNull()).select(
-                "landing_id", "file_name", "record_no", "payload", "reason"
-            ),
-            quarantine_path,
-            batch_id,
-        )
+        parsed = parse_landings(batch).persist()
+        valid = parsed.where(F.col("reason").isNull()).select("landing_id", "file_name", "landed_at", *MESSAGE_COLUMNS)
+        write_batch(valid, valid_path, batch_id)
+        write_batch(quarantined(parsed), quarantine_path, batch_id)
+        parsed.unpersist()
 
     run_until_caught_up(read_landing_stream(spark, source, files_per_batch), checkpoint, handle)
-    quarantine_schema = landing_quarantine(spark.createDataFrame([], LANDINGS)).schema
-    return read_batches(spark, quarantine_path, quarantine_schema)
+    return read_batches(spark, quarantine_path, quarantine_schema(spark))
 
 
 # --- hourly counts -----------------------------------------------------------
@@ -179,116 +146,166 @@ def streaming_hourly_message_counts(
     return spark.read.parquet(output)
 
 
+# --- merged state ------------------------------------------------------------
+
+
+def fold_landings(
+    spark: SparkSession, source: str, root: str, state: BucketState, facts_of: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame], publish: Callable[[DataFrame, list[int]], None], files_per_batch: int | None,
+) -> None:
+    """Merge each batch's valid messages into ``state`` and publish the buckets it touches.
+
+    ``facts_of`` turns cleaned messages into state rows, ``merge`` makes one state
+    of old and new rows. Invalid records go to ``<root>/quarantine``.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_landings(batch).persist()
+        write_batch(quarantined(parsed), f"{root}/quarantine", batch_id)
+        messages = clean_messages(parsed.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS))
+        absorb(facts_of(messages), batch_id)
+        parsed.unpersist()
+
+    def absorb(facts: DataFrame, batch_id: int) -> None:
+        facts = facts.select(state.columns).persist()
+        touched = [row.bucket for row in facts.select("bucket").distinct().collect()]
+        if touched:
+            state.write(merge(state.before(batch_id, touched).unionByName(facts)), batch_id, touched)
+            publish(state.latest(touched), touched)
+        facts.unpersist()
+
+    run_until_caught_up(read_landing_stream(spark, source, files_per_batch), f"{root}/checkpoint", handle)
+
+
 # --- SLA alerts ---------------------------------------------------------------
 
 
-def sla_alerts(facts: DataFrame, sla_seconds: int) -> DataFrame:
-    """Orders whose first customer message got no agent reply within ``sla_seconds``."""
-    first_customer = (
-        facts.where(F.col("side") == "customer")
+def first_replies(times: DataFrame) -> DataFrame:
+    """Each order's first customer message and the first agent message at or after it.
+
+    ``times`` has one row per order, side ('customer' or 'agent') and time.
+    """
+    customer = F.when(F.col("side") == "customer", F.col("t"))
+    first = times.groupBy("bucket", "orderId").agg(F.min(customer).alias("first_customer_at"))
+    later = F.when((F.col("side") == "agent") & (F.col("t") >= F.col("first_customer_at")), F.col("t"))
+    return (
+        times.join(first, ["bucket", "orderId"])
         .groupBy("bucket", "orderId")
-        .agg(F.min("t").alias("first_customer_at"))
-    )
-    agents = facts.where(F.col("side") == "agent").select("orderId", F.col("t").alias("agent_t"))
-    replies = (
-        first_customer.join(agents, "orderId", "left")
-        .groupBy("bucket", "orderId", "first_customer_at")
-        .agg(F.min(F.when(F.col("agent_t") >= F.col("first_customer_at"), F.col("agent_t"))).alias("reply_at"))
+        .agg(F.first("first_customer_at").alias("first_customer_at"), F.min(later).alias("reply_at"))
     )
-    late = F.timestamp_diff("SECOND", F.col("first_customer_at"), F.col("reply_at")) > sla_seconds
-    return replies.where(F.col("reply_at").isNull() | late)
 
 
 def streaming_sla_alerts(
-    spark: SparkSession, source: str, facts_path: str, alerts_path: str, checkpoint: str,
+    spark: SparkSession, source: str, root: str,
     sla_seconds: int = 300, buckets: int = DEFAULT_BUCKETS, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Alert table of landed conversations whose first customer message waited too long."""
+    """Alert table of landed conversations whose first customer message waited too long.
+
+    The state holds each order's first customer time and those agent times that may still be the
+    reply: once a reply is known, later agent messages can't become it, even if an earlier
+    customer message turns up.
+    """
     ensure_utc(spark)
+    alerts_path = f"{root}/alerts"
+    schema = T.StructType(
+        [
+            T.StructField("orderId", T.LongType()),
+            T.StructField("side", T.StringType()),
+            T.StructField("t", T.TimestampType()),
+            T.StructField("bucket", T.IntegerType()),
+        ]
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        messages = cleaned_landed_messages(batch).where(
-            F.col("orderId").isNotNull() & F.col("messageSentTime").isNotNull()
-        )
+    def facts_of(messages: DataFrame) -> DataFrame:
         side = F.when(is_agent(), "agent").when(is_customer(), "customer")
-        sided = messages.select("orderId", F.col("messageSentTime").alias("t"), side.alias("side"))
-        # Only the earliest customer time matters; every distinct agent time may be the reply.
-        facts = (
-            sided.where(F.col("side") == "customer")
-            .groupBy("orderId", "side")
-            .agg(F.min("t").alias("t"))
-            .unionByName(sided.where(F.col("side") == "agent").distinct())
-            .withColumn("bucket", F.pmod(F.xxhash64("orderId"), F.lit(buckets)).cast("int"))
-        )
-        write_facts(facts, facts_path, batch_id)
-        touched = facts.select("bucket").distinct()
-        alerts = sla_alerts(facts_of(spark, facts_path, touched), sla_seconds).select(
-            "orderId", "first_customer_at", "reply_at", "bucket"
+        return (
+            messages.where(F.col("orderId").isNotNull() & F.col("messageSentTime").isNotNull())
+            .select("orderId", side.alias("side"), F.col("messageSentTime").alias("t"), bucket_of(buckets, "orderId").alias("bucket"))
+            .where(F.col("side").isNotNull())
+            .distinct()
         )
-        # One marker row (NULL order) per touched bucket, so a bucket whose
-        # alerts all cleared is still replaced, not left with stale rows.
-        markers = touched.select(
-            F.lit(None).cast("long").alias("orderId"),
-            F.lit(None).cast("timestamp").alias("first_customer_at"),
-            F.lit(None).cast("timestamp").alias("reply_at"),
-            "bucket",
+
+    def merge(times: DataFrame) -> DataFrame:
+        open_ = times.join(first_replies(times), ["bucket", "orderId"])
+        needed = F.when(F.col("side") == "customer", F.col("t") == F.col("first_customer_at")).otherwise(
+            F.col("reply_at").isNull() | (F.col("t") <= F.col("reply_at"))
         )
-        replace_buckets(alerts.unionByName(markers), alerts_path)
+        return open_.where(needed).select(schema.fieldNames()).distinct()
 
-    run_until_caught_up(read_landing_stream(spark, source, files_per_batch), checkpoint, handle)
-    return (
-        read_batches(spark, alerts_path, ALERTS)
-        .where(F.col("orderId").isNotNull())
-        .select("orderId", "first_customer_at", "reply_at")
-    )
+    def publish(times: DataFrame, touched: list[int]) -> None:
+        late = F.timestamp_diff("SECOND", F.col("first_customer_at"), F.col("reply_at")) > sla_seconds
+        alerts = first_replies(times).where(F.col("first_customer_at").isNotNull() & (F.col("reply_at").isNull() | late))
+        # A row without an order for each touched bucket, so that a bucket whose alerts have all cleared is replaced too.
+        marks = spark.createDataFrame([(None, None, None, bucket) for bucket in touched], T.StructType([*ALERTS.fields, schema["bucket"]]))
+        write_buckets(alerts.select(*ALERTS.fieldNames(), "bucket").unionByName(marks), alerts_path, "bucket")
+
+    spark.createDataFrame([], T.StructType([*ALERTS.fields, schema["bucket"]])).write.mode("append").partitionBy("bucket").parquet(alerts_path)
+    fold_landings(spark, source, root, BucketState(spark, f"{root}/state", schema), facts_of, merge, publish, files_per_batch)
+    return spark.read.schema(ALERTS).parquet(alerts_path).where(F.col("orderId").isNotNull()).select(ALERTS.fieldNames())
 
 
 # --- incremental summaries ------------------------------------------------------
 
 
-def incremental_summary(
-    spark: SparkSession, history: DataFrame, orders: DataFrame, source: str, root: str,
-    buckets: int = DEFAULT_BUCKETS, files_per_batch: int | None = None,
+def _digest(orders: DataFrame) -> tuple:
+    """A fingerprint of the orders feed, whatever the order of its rows."""
+    row = F.xxhash64("orderId", "cityCode")
+    return tuple(orders.agg(F.count("*"), F.bit_xor(row), F.sum((row % 1_000_003).cast("decimal(38,0)")).cast("string")).first())
+
+
+def _fold_summary(
+    spark: SparkSession, history: DataFrame, orders: DataFrame, source: str, root: str, keys: list[str], bucket_keys: list[str],
+    summarize: Callable[..., DataFrame], buckets: int, files_per_batch: int | None,
 ) -> DataFrame:
-    """Fold landed messages into the thread-grain summary, batch by batch.
+    """A summary table kept current: history first, then every landed batch.
 
-    ``history`` is the already-cleaned bulk of messages. Facts are thread
-    aggregates; each batch replaces the summary rows of the buckets it
-    touched. Returns the summary table (without the bucket column).
+    The history is merged once per ``root``. If the orders feed has changed since the last
+    run, all buckets are published anew with its cities.
     """
     ensure_utc(spark)
-    facts_path, summary_path, checkpoint = f"{root}/facts", f"{root}/summary", f"{root}/checkpoint"
-
-    def thread_facts(messages: DataFrame) -> DataFrame:
-        return messages.groupBy(*THREAD_KEYS).agg(*role_aggregates()).withColumn("bucket", order_bucket(buckets))
-
-    def rebuild(touched: DataFrame) -> None:
-        threads = merge_role_aggregates(facts_of(spark, facts_path, touched), THREAD_KEYS + ["bucket"])
-        replace_buckets(summarize_threads(threads, orders, keep=["bucket"]), summary_path)
+    table = f"{root}/summary"
+
+    def facts_of(messages: DataFrame) -> DataFrame:
+        return messages.groupBy(*keys).agg(*role_aggregates()).withColumn("bucket", bucket_of(buckets, *bucket_keys))
+
+    def merge(facts: DataFrame) -> DataFrame:
+        return merge_role_aggregates(facts, [*keys, "bucket"])
+
+    def publish(facts: DataFrame, touched: list[int]) -> None:
+        write_buckets(summarize(facts, orders, keep=["bucket"]), table, "bucket")
+
+    empty = spark.createDataFrame([], history.schema)
+    summary = summarize(facts_of(empty), orders, keep=["bucket"]).schema
+    spark.createDataFrame([], summary).write.mode("append").partitionBy("bucket").parquet(table)
+    state = BucketState(spark, f"{root}/state", facts_of(empty).schema)
+    runs_schema = "run long, orders string"
+    spark.createDataFrame([], runs_schema).write.mode("append").parquet(f"{root}/runs")
+    last = spark.read.schema(runs_schema).parquet(f"{root}/runs").orderBy(F.desc("run")).first()
+    digest, everything = str(_digest(orders)), list(range(buckets))
+    if last is None:
+        # Batch -1: a run that stops before it is noted below merges the history anew into the same slots.
+        state.write(facts_of(history), -1, everything)
+    if last is None or last.orders != digest:
+        publish(state.latest(everything), everything)
+        run = spark.createDataFrame([(last.run + 1 if last else 0, digest)], runs_schema)
+        run.coalesce(1).write.mode("append").parquet(f"{root}/runs")
+    fold_landings(spark, source, root, state, facts_of, merge, publish, files_per_batch)
+    return spark.read.schema(summary).parquet(table).drop("bucket")
 
-    _seed_history(spark, thread_facts(history), facts_path, rebuild)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        facts = thread_facts(cleaned_landed_messages(batch).select(*MESSAGE_COLUMNS))
-        write_facts(facts, facts_path, batch_id)
-        rebuild(facts.select("bucket").distinct())
-
-    run_until_caught_up(read_landing_stream(spark, source, files_per_batch), checkpoint, handle)
-    return spark.read.parquet(summary_path).drop("bucket")
 
+def incremental_summary(
+    spark: SparkSession, history: DataFrame, orders: DataFrame, source: str, root: str,
+    buckets: int = DEFAULT_BUCKETS, files_per_batch: int | None = None,
+) -> DataFrame:
+    """Fold landed messages into the thread-grain summary, batch by batch.
 
-def _seed_history(spark: SparkSession, facts: DataFrame, facts_path: str, rebuild: Callable[[DataFrame], None]) -> None:
-    """Write the history as the facts of batch -1 and build all buckets, once per root."""
-    marker = f"{facts_path}/_history_done"
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = path.getFileSystem(conf)
-    if fs.exists(path):
-        return
-    write_facts(facts, facts_path, -1)
-    rebuild(facts.select("bucket").distinct())
-    fs.create(path, True).close()
+    ``history`` is the already-cleaned bulk of messages. Threads of one order share a bucket, as the summary joins
+    them; threads without an order are spread by customer and agent. Returns the summary table.
+    """
+    spread = F.coalesce(F.col("orderId"), F.xxhash64("customerId", "agentId"))
+    return _fold_summary(
+        spark, history, orders, source, root, THREAD_KEYS, [spread], summarize_threads, buckets, files_per_batch
+    )
 
 
 def summary_upsert_by_order(
@@ -297,27 +314,8 @@ def summary_upsert_by_order(
 ) -> DataFrame:
     """Keep a per-order summary table current by replacing the buckets of touched orders.
 
-    Facts are per-order aggregates; the table holds one row per order id at
-    every commit. Returns the table (without the bucket column).
+    The table holds one row per order id after every batch. Returns the table.
     """
-    ensure_utc(spark)
-    facts_path, table_path, checkpoint = f"{root}/facts", f"{root}/orders", f"{root}/checkpoint"
-
-    def order_facts(messages: DataFrame) -> DataFrame:
-        return messages.groupBy("orderId").agg(*role_aggregates()).withColumn(
-            "bucket", F.pmod(F.xxhash64("orderId"), F.lit(buckets)).cast("int")
-        )
-
-    def rebuild(touched: DataFrame) -> None:
-        per_order = merge_role_aggregates(facts_of(spark, facts_path, touched), ["orderId", "bucket"])
-        replace_buckets(summarize_orders(per_order, orders, keep=["bucket"]), table_path)
-
-    _seed_history(spark, order_facts(history), facts_path, rebuild)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        facts = order_facts(cleaned_landed_messages(batch).select(*MESSAGE_COLUMNS))
-        write_facts(facts, facts_path, batch_id)
-        rebuild(facts.select("bucket").distinct())
-
-    run_until_caught_up(read_landing_stream(spark, source, files_per_batch), checkpoint, handle)
-    return spark.read.parquet(table_path).drop("bucket")
+    return _fold_summary(
+        spark, history, orders, source, root, ["orderId"], ["orderId"], summarize_orders, buckets, files_per_batch
+    )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import multiset
 from parley.operators import landings
@@ -16,6 +18,7 @@ from parley.plans.pipeline import extract_and_clean
 from parley.sources import inputs
 from parley.sources.tables import Zones
 from parley.streaming import landings as stream
+from parley.streaming.state import BucketState
 
 
 @pytest.fixture(scope="module")
@@ -113,8 +116,7 @@ def test_sla_alerts_stream_equals_rule_on_all_records(spark, feed):
     table, parts = feed
     root = tempfile.mkdtemp(prefix="parley-sla-")
     out = stream.streaming_sla_alerts(
-        spark, landing_dir(parts, 3), f"{root}/facts", f"{root}/alerts", f"{root}/checkpoint",
-        buckets=4, files_per_batch=1,
+        spark, landing_dir(parts, 3), root, buckets=4, files_per_batch=1
     )
     m = landings.cleaned_landed_messages(table).where(
         F.col("orderId").isNotNull() & F.col("messageSentTime").isNotNull()
@@ -153,3 +155,43 @@ def test_landed_merge_adds_each_record_once(spark, small_dir, scratch_dir):
     assert stored.where(F.col("landing_id").isNotNull()).count() == valid.count()
     assert stored.select("landing_id").where(F.col("landing_id").isNotNull()).distinct().count() == valid.count()
     assert spark.table(zones.processed_quarantine).count() == landings.landing_quarantine(table).count()
+
+
+def test_streams_start_with_a_batch_without_valid_records(spark, small_dir, feed, scratch_dir):
+    table, _ = feed
+    bad = table.limit(2).withColumn("payload", F.lit("no record"))  # made up for the test
+    bad.coalesce(1).write.parquet(f"{scratch_dir}/in")
+    history = clean_messages(inputs.read_messages(spark, small_dir))
+    orders = inputs.read_orders(spark, small_dir)
+    assert stream.streaming_sla_alerts(spark, f"{scratch_dir}/in", f"{scratch_dir}/sla", buckets=2).collect() == []
+    out = stream.incremental_summary(spark, history.where("false"), orders, f"{scratch_dir}/in", f"{scratch_dir}/sum", buckets=2)
+    assert out.collect() == []
+    kept = spark.read.parquet(f"{scratch_dir}/sum/quarantine")
+    assert [r.payload for r in kept.collect()] == ["no record"] * 2
+
+
+def test_changed_orders_reach_all_rows(spark, small_dir, feed, scratch_dir):
+    table, _ = feed
+    table.limit(20).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    history = clean_messages(inputs.read_messages(spark, small_dir))
+    orders = inputs.read_orders(spark, small_dir)
+    moved = orders.withColumn("cityCode", F.lit("ZZZ"))
+    for feed_now in (orders, moved):
+        out = stream.summary_upsert_by_order(spark, history, feed_now, f"{scratch_dir}/in", f"{scratch_dir}/up", buckets=3)
+    landed = landings.cleaned_landed_messages(table.limit(20)).select(history.columns)
+    expected = conversation_summary_per_order(history.unionByName(landed), moved)
+    assert multiset(out.collect()) == multiset(expected.collect())
+
+
+def test_replayed_batch_starts_from_the_same_state(spark, scratch_dir):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    state = BucketState(spark, f"{scratch_dir}/state", schema)
+
+    def add(batch_id, n, bucket):
+        before = sum(r.n for r in state.before(batch_id, [bucket]).collect())
+        state.write(spark.createDataFrame([(before + n, bucket)], schema), batch_id, [bucket])
+
+    for batch_id, n, bucket in [(0, 1, 0), (0, 5, 1), (1, 2, 0), (1, 2, 0), (2, 4, 0), (2, 4, 0), (2, 4, 0)]:
+        add(batch_id, n, bucket)
+    assert sorted(tuple(r) for r in state.latest([0, 1]).collect()) == [(5, 1), (7, 0)]
+    assert len(list(Path(f"{scratch_dir}/state").glob("bucket=0/*"))) == 2

@@ -3,8 +3,9 @@
 The golden sample is four messages and two orders with the two summary rows
 the summary must produce for them. The edge cases each exercise one rule of
 the summary: reassignment, a customer-only chat, ties, unknown orders, third
-parties, unparseable times, NULL order ids and orders with two cities. All
-ids and times are made up for the tests.
+parties, unparseable times, NULL order ids and orders with two cities. Their
+ids and times are made up for the tests; the golden sample is the published
+sample of the feed's format.
 """
 
 from __future__ import annotations

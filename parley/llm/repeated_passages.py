@@ -5,7 +5,7 @@ with a smaller id. Strings that may repeat are brought together first:
 
 1. Every string contains one seed that its bytes alone determine: of all its
    substrings of ``SEED`` bytes the one with the least hash. So equal strings
-   have equal seeds. Seeds that lie in one document only are left behind. A bitmap
+   have equal seeds. Seeds that lie in one text only are left behind. A bitmap
    of fixed size holds the others; a false hit costs work, not correctness.
 2. The text around each remaining seed, as far as its strings reach, is a context.
    Equal contexts are one from here on, with the smallest id among their documents.
@@ -34,9 +34,10 @@ from parley.llm.words import byte_runs, slices, text_bytes
 LENGTH = 50
 SEED = 20
 BITMAP_BITS = 27
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
 """Context bytes that one index takes; the contexts of one seed always share an index."""
 _LOW = np.uint64(0xFFFFFFFF)
+_OWNER = np.uint64(0xFFFF)
 
 
 class Seeds(NamedTuple):
@@ -63,25 +64,28 @@ def find_seeds(data: np.ndarray, offsets: np.ndarray, length: int) -> Seeds:
         width *= 2
     if width < span:
         keys = np.minimum(keys[: len(keys) - (span - width)], keys[span - width :])
-    places = (keys[:total] & _LOW).astype(np.int64)
+    keys = keys[:total]
     inside = np.zeros(len(data) + 1, np.int8)
     long_ = np.diff(offsets) >= length
     np.add.at(inside, offsets[:-1][long_], 1)
     np.add.at(inside, offsets[1:][long_] - length + 1, -1)
-    starts = np.flatnonzero(np.cumsum(inside[:total], dtype=np.int8))
-    own = places[starts]
-    new = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
-    ends = np.append(new[1:], len(starts)) - 1 if len(new) else new
-    first = starts[new]
-    return Seeds(hashes[own[new]], np.searchsorted(offsets, first, "right") - 1, first, starts[ends])
+    inside = np.cumsum(inside[:total], dtype=np.int8)
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (inside[1:] != inside[:-1])))
+    last = np.append(first[1:], total) - 1
+    within = inside[first] > 0
+    first, last = first[within], last[within]
+    return Seeds(hashes[keys[first] & _LOW], np.searchsorted(offsets, first, "right") - 1, first, last)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The seeds of each slice, cut to 48 bits, and the number of texts that have them."""
     for batch in batches:
         for part in slices(batch, "text"):
             found = find_seeds(*text_bytes(part.column("text")), length)
-            owners = part.column("id").take(pa.array(found.texts))
-            yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), owners], ["seed", "id"])
+            number = np.cumsum(np.diff(found.texts, prepend=-1) != 0).astype(np.uint64)
+            by_text = np.unique((found.hashes & ~_OWNER) | (number & _OWNER))
+            seeds, texts = np.unique(by_text & ~_OWNER, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(texts)], ["seed", "texts"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -112,32 +116,47 @@ def _owned(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) ->
         yield from once.select(["seed", "context", "id_min"]).rename_columns(["seed", "context", "owner"]).to_batches()
 
 
+def _sorted_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``keys`` in sorted order, and the rank of each key from 1; equal keys share one."""
+    size = len(keys)
+    width = size.bit_length()
+    if bits + width <= 64:  # sorting plain numbers is many times faster than sorting places by them
+        both = np.sort((keys << np.uint64(width)) | np.arange(size, dtype=np.uint64))
+        order = (both & np.uint64((1 << width) - 1)).astype(np.int64)
+        ordered = both >> np.uint64(width)
+    else:
+        order = np.argsort(keys)
+        ordered = keys[order]
+    rank = np.empty(size, np.uint64)
+    rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])[:size]).astype(np.uint64)
+    return order, rank
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """The suffix array of a text, by ranks of twice the length in each round."""
     size = len(text)
-    padded = np.append(text.astype(np.uint64) + np.uint64(1), np.zeros(8, np.uint64))
-    packed = np.zeros(size, np.uint64)
-    for step in range(7):
-        packed = (packed << np.uint64(9)) | padded[step : step + size]
-    reach = 7
-    while True:
-        order = np.argsort(packed, kind="stable")
-        ordered = packed[order]
-        rank = np.empty(size, np.uint64)
-        rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])[:size]).astype(np.uint64)
-        if not size or int(rank[order[-1]]) == size:
-            return order
+    if not size:
+        return np.zeros(0, np.int64)
+    width = size.bit_length()
+    padded = np.append(text.astype(np.uint64) + np.uint64(1), np.zeros(4, np.uint64))
+    keys = np.zeros(size, np.uint64)
+    for step in range(4):
+        keys = (keys << np.uint64(9)) | padded[step : step + size]
+    order, rank = _sorted_places(keys, 36)
+    reach = 4
+    while int(rank[order[-1]]) < size:
         later = np.zeros(size, np.uint64)
         later[: max(size - reach, 0)] = rank[reach:]
-        packed = (rank << np.uint64(32)) | later
+        order, rank = _sorted_places((rank << np.uint64(width)) | later, 2 * width)
         reach *= 2
+    return order
 
 
 def neighbour_matches(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each suffix, how many bytes it shares with the one before it in ``order``.
 
-    Only suffixes at the start of a run of the Burrows-Wheeler transform are compared. Within a
-    run the suffix that begins a byte earlier has the same neighbour, and one byte more in common.
+    Only suffixes at the start of a run of the Burrows-Wheeler transform are compared, eight bytes at a
+    time. Within a run the suffix that begins a byte earlier has the same neighbour, and one byte more in common.
     """
     size = len(text)
     before = np.full(size, -1)
@@ -145,15 +164,20 @@ def neighbour_matches(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     transform = np.where(order > 0, text[order - 1].astype(np.int16), -1)
     heads = np.sort(order[np.append(True, transform[1:] != transform[:-1])[:size]])
     heads = np.union1d(heads, [0]) if size else heads
+    padded = np.append(text, np.zeros(8, np.uint8))
+    eight = np.lib.stride_tricks.sliding_window_view(padded, 8)[: size + 1].copy().view("<u8").ravel()
     sampled = np.zeros(len(heads), np.int64)
     open_ = np.flatnonzero(before[heads] >= 0)
-    padded = np.append(text, np.zeros(8, np.uint8))
+    one, two = heads[open_], before[heads[open_]]
+    left = size - np.maximum(one, two)
     while len(open_):
-        one, two = heads[open_] + sampled[open_], before[heads[open_]] + sampled[open_]
-        same = (one < size) & (two < size) & (padded[np.minimum(one, size)] == padded[np.minimum(two, size)])
-        open_ = open_[same]
-        sampled[open_] += 1
-    last = np.searchsorted(heads, np.arange(size), "right") - 1
+        differ = eight[one] ^ eight[two]
+        lowest = differ & (~differ + np.uint64(1))
+        same = np.where(differ == 0, 8, (np.bitwise_count(lowest - np.uint64(1)) >> 3).astype(np.int64))
+        sampled[open_] += np.minimum(same, left)
+        more = (same == 8) & (left > 8)
+        open_, one, two, left = open_[more], one[more] + 8, two[more] + 8, left[more] - 8
+    last = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, size)))
     return np.maximum(sampled[last] - (np.arange(size) - heads[last]), 0)
 
 
@@ -268,8 +292,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     spark = documents.sparkSession
     rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     named = rows.where(F.col("id").isNotNull())
-    seeds = named.mapInArrow(partial(_seeds, length=length), "seed long, id long").groupBy("seed")
-    shared = seeds.agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("seed")
+    seeds = named.mapInArrow(partial(_seeds, length=length), "seed long, texts long")
+    shared = seeds.groupBy("seed").agg(F.sum("texts").alias("texts")).where("texts > 1").select("seed")
     bitmap = spark.sparkContext.broadcast(_bitmap(shared))
     places = named.mapInArrow(partial(_contexts, length=length, bitmap=bitmap), "id long, seed long, context binary, start long")
     owners = (
@@ -285,9 +309,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         .where(F.array_min("owners") < F.col("id"))
         .select("id", "start", "owners")
         .mapInArrow(partial(_ranges, length=length), "id long, start long, end long")
-        .distinct()
         .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     )
     spans = "array<struct<start: long, end: long>>"
     return (

@@ -1,7 +1,8 @@
 """Removal of passages that repeat across documents, with run-length text indexes.
 
 A byte goes if a string of ``length`` bytes covers it that also starts in a document
-with a smaller id. Strings that may repeat are brought together first:
+with a smaller id. Of identical texts only the first is searched, as the others go as a whole.
+Strings that may repeat are brought together first:
 
 1. Every string contains one seed that its bytes alone determine: of all its
    substrings of ``SEED`` bytes the one with the least hash. So equal strings
@@ -19,25 +20,29 @@ with a smaller id. Strings that may repeat are brought together first:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.llm.words import byte_runs, slices, text_bytes
+from parley.session import shared_dir
 
 LENGTH = 50
 SEED = 20
 BITMAP_BITS = 27
 INDEX_BYTES = 1 << 18
 """Context bytes that one index takes; the contexts of one seed always share an index."""
+MERGED_BYTES = 1 << 25
+"""Context bytes that a task holds to merge equal ones before it sends them on."""
 _LOW = np.uint64(0xFFFFFFFF)
-_OWNER = np.uint64(0xFFFF)
+_OWNER = np.uint64(0xFFFFFF)
 
 
 class Seeds(NamedTuple):
@@ -78,7 +83,7 @@ def find_seeds(data: np.ndarray, offsets: np.ndarray, length: int) -> Seeds:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The seeds of each slice, cut to 48 bits, and the number of texts that have them."""
+    """The seeds of each slice, cut to 40 bits, and the number of texts that have them."""
     for batch in batches:
         for part in slices(batch, "text"):
             found = find_seeds(*text_bytes(part.column("text")), length)
@@ -94,8 +99,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast)
         for part in slices(batch, "text"):
             data, offsets = text_bytes(part.column("text"))
             found = find_seeds(data, offsets, length)
-            place = found.hashes >> np.uint64(64 - BITMAP_BITS)
-            shared = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            shared = _marked(found.hashes, bits)
             hashes, texts, first, last = (x[shared] for x in found)
             sizes = last + length - first
             edges = np.append(0, np.cumsum(sizes))
@@ -110,10 +114,20 @@ def _contexts(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast)
 
 
 def _owned(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The contexts of each slice once, with the smallest id among their texts."""
+    """The contexts of about ``MERGED_BYTES`` once, with the smallest id among their texts."""
+    held: list[pa.RecordBatch] = []
+
+    def merged() -> list[pa.RecordBatch]:
+        once = pa.Table.from_batches(held).group_by(["seed", "context"]).aggregate([("id", "min")])
+        held.clear()
+        return once.select(["seed", "context", "id_min"]).rename_columns(["seed", "context", "owner"]).to_batches(1 << 14)
+
     for batch in _contexts(batches, length, bitmap):
-        once = pa.Table.from_batches([batch]).group_by(["seed", "context"]).aggregate([("id", "min")])
-        yield from once.select(["seed", "context", "id_min"]).rename_columns(["seed", "context", "owner"]).to_batches()
+        held.append(batch)
+        if sum(part.nbytes for part in held) > MERGED_BYTES:
+            yield from merged()
+    if held:
+        yield from merged()
 
 
 def _sorted_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -244,12 +258,22 @@ def _ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         )
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary()).to_pylist()
+        small = pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), small, pa.array([len(text) for text in texts], pa.int64())], ["id", "text", "size"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "n_bytes", "n_removed", "spans", "kept"]
+    codec = pa.Codec("zstd")
     for batch in batches:
         for part in slices(batch, "text"):
             rows = []
-            for text, ranges in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("ranges").to_pylist()):
+            for small, size, ranges in zip(*(part.column(name).to_pylist() for name in ("text", "size", "ranges"))):
+                text = codec.decompress(small, size, asbytes=True) if size else b""
                 spans: list[list[int]] = []
                 for start, end in sorted((r["start"], min(r["end"], len(text))) for r in ranges or []):
                     if spans and start <= spans[-1][1]:
@@ -265,11 +289,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """A bit for each seed, by its first ``BITMAP_BITS`` bits."""
-    place = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
+def _bitmap(hashes: DataFrame, column: str) -> np.ndarray:
+    """A bit for each hash in ``column``, by its first ``BITMAP_BITS`` bits."""
+    place = F.shiftrightunsigned(column, 64 - BITMAP_BITS)
     words = (
-        seeds.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - BITMAP_BITS}) & 63 as int))").alias("bit"))
+        hashes.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITMAP_BITS}) & 63 as int))").alias("bit"))
         .groupBy("word")
         .agg(F.bit_or("bit").alias("bits"))
         .toArrow()
@@ -279,6 +303,28 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
+def _marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each hash has its bit in a bitmap."""
+    place = hashes >> np.uint64(64 - BITMAP_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _in_bitmap(bitmap: Broadcast) -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def marked(hashes: pd.Series) -> pd.Series:
+        return pd.Series(_marked(hashes.to_numpy().view(np.uint64), bitmap.value))
+
+    return marked
+
+
+def _whole_copies(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The whole range of each text that an earlier document has from end to end."""
+    digest = F.sha2("text", 256).alias("digest")
+    copies = rows.select("id", digest, F.octet_length("text").cast("long").alias("end"))
+    found = copies.join(firsts.select(F.col("id").alias("first"), digest), "digest").where("id > first")
+    return found.select("id", F.lit(0).cast("long").alias("start"), "end")
+
+
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """Every document without the passages that an earlier document has.
 
@@ -290,32 +336,42 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     if length < SEED:
         raise ValueError(f"length must be {SEED} or more")
     spark = documents.sparkSession
+    shared_dir(spark)
     rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    named = rows.where(F.col("id").isNotNull())
-    seeds = named.mapInArrow(partial(_seeds, length=length), "seed long, texts long")
-    shared = seeds.groupBy("seed").agg(F.sum("texts").alias("texts")).where("texts > 1").select("seed")
-    bitmap = spark.sparkContext.broadcast(_bitmap(shared))
-    places = named.mapInArrow(partial(_contexts, length=length, bitmap=bitmap), "id long, seed long, context binary, start long")
+    named = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= length)).withColumn("print", F.xxhash64("text"))
+    copied = _in_bitmap(spark.sparkContext.broadcast(_bitmap(named.groupBy("print").count().where("count > 1"), "print")))
+    marked = named.withColumn("copied", copied("print"))
+    firsts = marked.where("copied").groupBy("text").agg(F.min("id").alias("id")).select("id", "text").checkpoint()
+    texts = marked.where("not copied").select("id", "text").unionAll(firsts)
+    seeds = texts.mapInArrow(partial(_seeds, length=length), "seed long, texts long")
+    shared = seeds.groupBy("seed").agg(F.sum("texts").alias("texts")).where("texts > 1")
+    bitmap = spark.sparkContext.broadcast(_bitmap(shared, "seed"))
+    places = texts.mapInArrow(partial(_contexts, length=length, bitmap=bitmap), "id long, seed long, context binary, start long")
     owners = (
-        named.mapInArrow(partial(_owned, length=length, bitmap=bitmap), "seed long, context binary, owner long")
+        texts.mapInArrow(partial(_owned, length=length, bitmap=bitmap), "seed long, context binary, owner long")
         .repartition("seed")
         .sortWithinPartitions("seed", "context")
         .mapInArrow(partial(_index, length=length), "seed long, context binary, owners array<long>")
-        .select("seed", F.xxhash64("context").alias("context"), "owners")
+        .select(F.shiftright(F.shiftleft("seed", 32), 32).alias("half_seed"), F.xxhash64("context").alias("hash"), "owners")
     )
+    # A context is known by its hash and half of its seed's, which shares a number with the start.
+    place = F.shiftleft("seed", 32).bitwiseOR(F.col("start")).alias("place")
     ranges = (
-        places.select("id", "seed", F.xxhash64("context").alias("context"), "start")
-        .join(owners, ["seed", "context"])
+        places.select("id", F.xxhash64("context").alias("context"), place)
+        .join(owners, (F.col("context") == F.col("hash")) & (F.shiftright("place", 32) == F.col("half_seed")))
         .where(F.array_min("owners") < F.col("id"))
-        .select("id", "start", "owners")
+        .select("id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("start"), "owners")
         .mapInArrow(partial(_ranges, length=length), "id long, start long, end long")
+        .unionAll(_whole_copies(marked.where("copied"), firsts))
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     )
     spans = "array<struct<start: long, end: long>>"
+    # Whole texts are shuffled here, so they travel compressed.
     return (
-        rows.join(ranges, "id", "left")
-        .select("id", "text", "ranges")
+        rows.mapInArrow(_compress, "id long, text binary, size long")
+        .join(ranges, "id", "left")
+        .select("id", "text", "size", "ranges")
         .mapInArrow(_remove, f"id long, n_bytes long, n_removed long, spans {spans}, kept binary")
         .withColumnRenamed("id", key)
     )

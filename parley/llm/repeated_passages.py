@@ -7,15 +7,17 @@ Strings that may repeat are brought together first:
 1. Every string contains one seed that its bytes alone determine: of all its
    substrings of ``SEED`` bytes the one with the least hash. So equal strings
    have equal seeds. Seeds that lie in one text only are left behind. A bitmap
-   of fixed size holds the others; a false hit costs work, not correctness.
+   of fixed size holds the others; a false hit costs a row of numbers, not correctness.
 2. The text around each remaining seed, as far as its strings reach, is a context.
-   Equal contexts are one from here on, with the smallest id among their documents.
-3. The contexts of a seed meet in one task. There they are indexed by their
+   Contexts are compared by their hashes first: one that an earlier document has goes
+   as a whole. Each task settles this among its own texts before it asks the others, so
+   a passage that very many documents share stays small.
+3. Only where a seed has unlike contexts, one copy of each is cut from its text and meets the others in
+   one task. There they are indexed by their
    Burrows-Wheeler transform, which in repetitive text has few runs. How far a suffix
    matches its neighbour is compared at the ends of the runs only; going through the text from
    one sampled place to the next, every further match is one byte shorter.
-4. Matches of ``length`` or more share a string. The smallest id among them goes back to all
-   places of the context, where it decides what is removed.
+4. Matches of ``length`` or more share a string. It goes from all contexts but that of the smallest id.
 """
 
 from __future__ import annotations
@@ -28,10 +30,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.llm.words import byte_runs, slices, text_bytes
+from parley.llm.words import byte_runs, hashes_between, mix, slices, text_bytes
 from parley.session import shared_dir
 
 LENGTH = 50
@@ -39,8 +41,8 @@ SEED = 20
 BITMAP_BITS = 27
 INDEX_BYTES = 1 << 18
 """Context bytes that one index takes; the contexts of one seed always share an index."""
-MERGED_BYTES = 1 << 25
-"""Context bytes that a task holds to merge equal ones before it sends them on."""
+MERGED_PLACES = 1 << 20
+"""Contexts that a task compares with each other before it asks other tasks."""
 _LOW = np.uint64(0xFFFFFFFF)
 _OWNER = np.uint64(0xFFFFFF)
 
@@ -93,41 +95,64 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(texts)], ["seed", "texts"])
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+def _settle(ids: np.ndarray, seeds: np.ndarray, contexts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Contexts that no earlier document here has, and the ranges of the others, joined where they touch.
+
+    A range has no context, and its id takes the place of the seed.
+    """
+    order = np.argsort(contexts)
+    groups = np.flatnonzero(np.append(True, np.diff(contexts[order]) != 0)[: len(order)])
+    least = np.empty_like(ids)
+    least[order] = np.repeat(np.minimum.reduceat(ids[order], groups), np.diff(np.append(groups, len(order))))
+    gone = ids > least
+    owner, start, end = ids[gone], starts[gone], ends[gone]
+    new = np.append(True, (owner[1:] != owner[:-1]) | (start[1:] > end[:-1]) | (start[1:] <= start[:-1]))[: len(owner)]
+    last = np.append(new[1:], True)[: len(owner)]
+    owner, start, end = owner[new], start[new], end[last]
+    context = np.append(contexts[~gone], np.zeros(len(owner), np.uint64)).view(np.int64)
+    columns = [
+        pa.array(np.append(seeds[~gone].view(np.int64), mix(owner.view(np.uint64)).view(np.int64))),
+        pa.array(context, mask=np.arange(len(context)) >= len(context) - len(owner)),
+        *(pa.array(np.append(a[~gone], b)) for a, b in ((ids, owner), (starts, start), (ends, end))),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["seed", "context", "id", "start", "end"])
+
+
+def _places(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The contexts of all shared seeds by hash, as far as they are not settled within ``MERGED_PLACES``."""
     bits = bitmap.value
+    held: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         for part in slices(batch, "text"):
             data, offsets = text_bytes(part.column("text"))
             found = find_seeds(data, offsets, length)
             shared = _marked(found.hashes, bits)
             hashes, texts, first, last = (x[shared] for x in found)
-            sizes = last + length - first
-            edges = np.append(0, np.cumsum(sizes))
-            flat = data[np.arange(edges[-1]) + np.repeat(first - edges[:-1], sizes)]
-            context = pa.BinaryArray.from_buffers(
-                pa.binary(), len(sizes), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(flat)]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(texts)), pa.array(hashes.view(np.int64)), context, pa.array(first - offsets[texts])],
-                ["id", "seed", "context", "start"],
-            )
-
+            ids = part.column("id").to_numpy()[texts]
+            held.append((ids, hashes, hashes_between(data, first, last + length), first - offsets[texts], last + length - offsets[texts]))
+            if sum(len(places[0]) for places in held) > MERGED_PLACES:
+                yield _settle(*map(np.concatenate, zip(*held)))
+                held.clear()
+    if sum(len(places[0]) for places in held):
+        yield _settle(*map(np.concatenate, zip(*held)))
 
-def _owned(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The contexts of about ``MERGED_BYTES`` once, with the smallest id among their texts."""
-    held: list[pa.RecordBatch] = []
 
-    def merged() -> list[pa.RecordBatch]:
-        once = pa.Table.from_batches(held).group_by(["seed", "context"]).aggregate([("id", "min")])
-        held.clear()
-        return once.select(["seed", "context", "id_min"]).rename_columns(["seed", "context", "owner"]).to_batches(1 << 14)
-
-    for batch in _contexts(batches, length, bitmap):
-        held.append(batch)
-        if sum(part.nbytes for part in held) > MERGED_BYTES:
-            yield from merged()
-    if held:
-        yield from merged()
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The contexts that a text was asked for."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for row in np.flatnonzero(batch.column("places").is_valid().to_numpy(zero_copy_only=False)).tolist():
+            asked = batch.column("places")[row].values
+            asked = asked.filter(asked.field("seed").is_valid())
+            if not len(asked):
+                continue
+            small, size, key = (batch.column(name)[row].as_py() for name in ("text", "size", "id"))
+            text = codec.decompress(small, size, asbytes=True)
+            start, end = asked.field("start"), asked.field("end")
+            contexts = pa.array([text[a:b] for a, b in zip(start.to_pylist(), end.to_pylist())], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [asked.field("seed"), contexts, pa.array(np.full(len(asked), key)), start], ["seed", "context", "id", "start"]
+            )
 
 
 def _sorted_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,52 +237,46 @@ def first_owners(contexts: list[bytes], owners: np.ndarray, length: int) -> tupl
 
 
 def _index(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    seeds: list[int] = []
+    """The ranges of each context that strings of earlier documents cover."""
     contexts: list[bytes] = []
     owners: list[int] = []
-    held = 0
+    places: list[tuple[int, int, int]] = []
+    held, last = 0, None
 
     def indexed() -> pa.RecordBatch:
         first, counts = first_owners(contexts, np.array(owners), length)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(first))
-        rows = pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(contexts, pa.binary()), lists], ["seed", "context", "owners"])
-        for values in (seeds, contexts, owners):
+        number, ids, starts = np.array(places).T
+        before, counts = (np.cumsum(counts) - counts)[number], counts[number]
+        row = np.repeat(np.arange(len(number)), counts)
+        offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        gone = first[before[row] + offset] < ids[row]
+        row, offset = row[gone], offset[gone]
+        new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(offset, prepend=-2) != 1))
+        end = np.append(new[1:], len(row))[: len(new)] - 1
+        start = starts[row[new]]
+        for values in (contexts, owners, places):
             values.clear()
-        return rows
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[row[new]]), pa.array(start + offset[new]), pa.array(start + offset[end] + length)], ["id", "start", "end"]
+        )
 
     for batch in batches:
-        for seed, context, owner in zip(*(column.to_pylist() for column in batch.columns)):
-            if seeds and seed == seeds[-1] and context == contexts[-1]:
-                owners[-1] = min(owners[-1], owner)
-                continue
-            if held > INDEX_BYTES and seed != seeds[-1]:
+        for seed, context, key, start in zip(*(column.to_pylist() for column in batch.columns)):
+            if held > INDEX_BYTES and seed != last:
                 yield indexed()
                 held = 0
-            seeds.append(seed)
-            contexts.append(context)
-            owners.append(owner)
-            held += len(context)
-    if seeds:
+            if contexts and seed == last and context == contexts[-1]:
+                owners[-1] = min(owners[-1], key)
+            else:
+                contexts.append(context)
+                owners.append(key)
+                held += len(context)
+            places.append((len(contexts) - 1, key, start))
+            last = seed
+    if contexts:
         yield indexed()
 
 
-def _ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch.column("owners")
-        counts = np.diff(lists.offsets.to_numpy())
-        row = np.repeat(np.arange(len(counts)), counts)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        gone = lists.flatten().to_numpy() < batch.column("id").to_numpy()[row]
-        row, place = row[gone], place[gone]
-        new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
-        last = np.append(new[1:], len(row)) - 1 if len(new) else new
-        start = batch.column("start").to_numpy()[row[new]]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(row[new])), pa.array(start + place[new]), pa.array(start + place[last] + length)],
-            ["id", "start", "end"],
-        )
-
-
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec = pa.Codec("zstd")
     for batch in batches:
@@ -275,7 +294,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for small, size, ranges in zip(*(part.column(name).to_pylist() for name in ("text", "size", "ranges"))):
                 text = codec.decompress(small, size, asbytes=True) if size else b""
                 spans: list[list[int]] = []
-                for start, end in sorted((r["start"], min(r["end"], len(text))) for r in ranges or []):
+                for start, end in sorted((r["start"], r["end"]) for r in ranges or []):
                     if spans and start <= spans[-1][1]:
                         spans[-1][1] = max(spans[-1][1], end)
                     elif start < end:
@@ -346,32 +365,33 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     seeds = texts.mapInArrow(partial(_seeds, length=length), "seed long, texts long")
     shared = seeds.groupBy("seed").agg(F.sum("texts").alias("texts")).where("texts > 1")
     bitmap = spark.sparkContext.broadcast(_bitmap(shared, "seed"))
-    places = texts.mapInArrow(partial(_contexts, length=length, bitmap=bitmap), "id long, seed long, context binary, start long")
-    owners = (
-        texts.mapInArrow(partial(_owned, length=length, bitmap=bitmap), "seed long, context binary, owner long")
+    by_seed, by_context = Window.partitionBy("seed"), Window.partitionBy("seed", "context")
+    gone = F.col("context").isNull() | (F.min("id").over(by_context) < F.col("id"))
+    asked = (
+        texts.mapInArrow(partial(_places, length=length, bitmap=bitmap), "seed long, context long, id long, start long, end long")
         .repartition("seed")
-        .sortWithinPartitions("seed", "context")
-        .mapInArrow(partial(_index, length=length), "seed long, context binary, owners array<long>")
-        .select(F.shiftright(F.shiftleft("seed", 32), 32).alias("half_seed"), F.xxhash64("context").alias("hash"), "owners")
+        .select("id", "start", "end", "seed", gone.alias("gone"), (F.min("context").over(by_seed) < F.max("context").over(by_seed)).alias("unlike"))
+        .where("gone or unlike")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("start", "end", F.when(~F.col("gone"), F.col("seed")).alias("seed"))).alias("places"))
     )
-    # A context is known by its hash and half of its seed's, which shares a number with the start.
-    place = F.shiftleft("seed", 32).bitwiseOR(F.col("start")).alias("place")
+    # Whole texts are shuffled here, so they travel compressed. Both uses take the same join, so they share the shuffle.
+    packed = rows.mapInArrow(_compress, "id long, text binary, size long").join(asked, "id", "left")
     ranges = (
-        places.select("id", F.xxhash64("context").alias("context"), place)
-        .join(owners, (F.col("context") == F.col("hash")) & (F.shiftright("place", 32) == F.col("half_seed")))
-        .where(F.array_min("owners") < F.col("id"))
-        .select("id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("start"), "owners")
-        .mapInArrow(partial(_ranges, length=length), "id long, start long, end long")
+        packed.mapInArrow(_cut, "seed long, context binary, id long, start long")
+        .repartition("seed")
+        .sortWithinPartitions("seed", "context")
+        .mapInArrow(partial(_index, length=length), "id long, start long, end long")
         .unionAll(_whole_copies(marked.where("copied"), firsts))
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     )
+    whole = F.filter("places", lambda place: place["seed"].isNull())
+    whole = F.transform(whole, lambda place: F.struct(place["start"], place["end"]))
     spans = "array<struct<start: long, end: long>>"
-    # Whole texts are shuffled here, so they travel compressed.
     return (
-        rows.mapInArrow(_compress, "id long, text binary, size long")
-        .join(ranges, "id", "left")
-        .select("id", "text", "size", "ranges")
+        packed.join(ranges, "id", "left")
+        .select("id", "text", "size", F.concat(F.coalesce(whole, F.array()), F.coalesce("ranges", F.array())).alias("ranges"))
         .mapInArrow(_remove, f"id long, n_bytes long, n_removed long, spans {spans}, kept binary")
         .withColumnRenamed("id", key)
     )

@@ -79,6 +79,14 @@ def byte_runs(data: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * _powers(_INVERSE, powers)[: max(len(data) - size + 1, 0)])
 
 
+def hashes_between(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to its end."""
+    size = 1 << max(20, int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """The words of the texts that ``text_bytes`` gave."""
     inside = IN_WORD[data]

@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, with run-length text indexes.
 
 A byte goes if a string of ``length`` bytes covers it that also starts in a document
-with a smaller id. Of identical texts only the first is searched, as the others go as a whole.
+with a smaller id.
 Strings that may repeat are brought together first:
 
 1. Every string contains one seed that its bytes alone determine: of all its
@@ -22,26 +22,24 @@ Strings that may repeat are brought together first:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.llm.words import byte_runs, hashes_between, mix, slices, text_bytes
-from parley.session import shared_dir
 
 LENGTH = 50
 SEED = 20
 BITMAP_BITS = 27
 INDEX_BYTES = 1 << 18
 """Context bytes that one index takes; the contexts of one seed always share an index."""
-MERGED_PLACES = 1 << 20
+MERGED_PLACES = 1 << 18
 """Contexts that a task compares with each other before it asks other tasks."""
 _LOW = np.uint64(0xFFFFFFFF)
 _OWNER = np.uint64(0xFFFFFF)
@@ -95,7 +93,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(texts)], ["seed", "texts"])
 
 
-def _settle(ids: np.ndarray, seeds: np.ndarray, contexts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def _settle(ids: np.ndarray, seeds: np.ndarray, contexts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Contexts that no earlier document here has, and the ranges of the others, joined where they touch.
 
     A range has no context, and its id takes the place of the seed.
@@ -115,7 +113,7 @@ def _settle(ids: np.ndarray, seeds: np.ndarray, contexts: np.ndarray, starts: np
         pa.array(context, mask=np.arange(len(context)) >= len(context) - len(owner)),
         *(pa.array(np.append(a[~gone], b)) for a, b in ((ids, owner), (starts, start), (ends, end))),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["seed", "context", "id", "start", "end"])
+    yield from pa.table(columns, ["seed", "context", "id", "start", "end"]).to_batches(1 << 14)
 
 
 def _places(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -131,10 +129,10 @@ def _places(batches: Iterator[pa.RecordBatch], length: int, bitmap: Broadcast) -
             ids = part.column("id").to_numpy()[texts]
             held.append((ids, hashes, hashes_between(data, first, last + length), first - offsets[texts], last + length - offsets[texts]))
             if sum(len(places[0]) for places in held) > MERGED_PLACES:
-                yield _settle(*map(np.concatenate, zip(*held)))
+                yield from _settle(*map(np.concatenate, zip(*held)))
                 held.clear()
     if sum(len(places[0]) for places in held):
-        yield _settle(*map(np.concatenate, zip(*held)))
+        yield from _settle(*map(np.concatenate, zip(*held)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,9 +278,10 @@ def _index(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec = pa.Codec("zstd")
     for batch in batches:
-        texts = batch.column("text").cast(pa.binary()).to_pylist()
-        small = pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), small, pa.array([len(text) for text in texts], pa.int64())], ["id", "text", "size"])
+        for part in slices(batch, "text"):
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            small = pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("id"), small, pa.array([len(text) for text in texts], pa.int64())], ["id", "text", "size"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,22 +327,6 @@ def _marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _in_bitmap(bitmap: Broadcast) -> Callable[[str], Column]:
-    @F.pandas_udf("boolean")
-    def marked(hashes: pd.Series) -> pd.Series:
-        return pd.Series(_marked(hashes.to_numpy().view(np.uint64), bitmap.value))
-
-    return marked
-
-
-def _whole_copies(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The whole range of each text that an earlier document has from end to end."""
-    digest = F.sha2("text", 256).alias("digest")
-    copies = rows.select("id", digest, F.octet_length("text").cast("long").alias("end"))
-    found = copies.join(firsts.select(F.col("id").alias("first"), digest), "digest").where("id > first")
-    return found.select("id", F.lit(0).cast("long").alias("start"), "end")
-
-
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """Every document without the passages that an earlier document has.
 
@@ -354,17 +337,11 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     if length < SEED:
         raise ValueError(f"length must be {SEED} or more")
-    spark = documents.sparkSession
-    shared_dir(spark)
     rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    named = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= length)).withColumn("print", F.xxhash64("text"))
-    copied = _in_bitmap(spark.sparkContext.broadcast(_bitmap(named.groupBy("print").count().where("count > 1"), "print")))
-    marked = named.withColumn("copied", copied("print"))
-    firsts = marked.where("copied").groupBy("text").agg(F.min("id").alias("id")).select("id", "text").checkpoint()
-    texts = marked.where("not copied").select("id", "text").unionAll(firsts)
+    texts = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
     seeds = texts.mapInArrow(partial(_seeds, length=length), "seed long, texts long")
     shared = seeds.groupBy("seed").agg(F.sum("texts").alias("texts")).where("texts > 1")
-    bitmap = spark.sparkContext.broadcast(_bitmap(shared, "seed"))
+    bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(shared, "seed"))
     by_seed, by_context = Window.partitionBy("seed"), Window.partitionBy("seed", "context")
     gone = F.col("context").isNull() | (F.min("id").over(by_context) < F.col("id"))
     asked = (
@@ -382,7 +359,6 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         .repartition("seed")
         .sortWithinPartitions("seed", "context")
         .mapInArrow(partial(_index, length=length), "id long, start long, end long")
-        .unionAll(_whole_copies(marked.where("copied"), firsts))
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     )

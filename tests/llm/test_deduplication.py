@@ -143,6 +143,7 @@ def test_repeats_match_brute_force(spark, length):
             start = random_.randrange(len(other) + 1)
             text = text[:30] + other[start : start + random_.randrange(20, 200)] + text[30:]
         rows.append((key, text))
+    rows += [(2000 + key, rows[key % 7][1]) for key in range(60)]  # whole copies, some of them of texts that repeat themselves
     found = repeats_digest(remove_repeats(documents(spark, rows), length=length)).collect()
     assert {r[0]: tuple(r)[1:] for r in found} == without_repeats(rows, length)
 

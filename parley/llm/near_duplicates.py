@@ -8,14 +8,17 @@ point at a level that the text reaches. Two texts agree in a register with the
 probability of their weighted Jaccard similarity. The processes run only until
 every register is filled, so a signature costs little more than reading the text.
 
-Texts that agree in a whole band of registers share a bucket. No bucket is compared
-pair by pair, however many texts it holds:
+Texts that agree in a whole band of registers share a bucket. Two cheap steps join most of the
+texts of a bucket, and a third one finds every link between the classes that they leave:
 
 1. All its texts are compared with its head, the text that shares most buckets with others,
    and so with the original of a group of edited copies.
 2. A text that is no match for the head can still match another one of the bucket, but
    not without sharing a shingle that the head lacks, unless that one is much shorter. So texts that share
    such a shingle are compared with one text that has it.
+3. Where a bucket still holds several classes, its texts are joined on their rarest shingles. Two texts
+   can only be similar enough if they share one of these, at a place that leaves room for the overlap they
+   need. All such pairs of different classes are compared.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +41,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+COUNT_BITS = 22
 _STEP = np.uint64(0xD1342543DE82EF95)
 _HASH_BITS = np.uint64(44)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -147,6 +152,58 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
             )
 
 
+def elements(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle multisets of some texts as plain sets: text and hash, with a hash of its own for each repetition."""
+    texts, hashes, counts = multisets(column, size)
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(texts, counts), mix(np.repeat(hashes, counts) | (copy.astype(np.uint64) << _HASH_BITS))
+
+
+def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """How many elements of each slice begin with the same ``COUNT_BITS`` bits."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            slots, counts = np.unique(elements(part.column("text"), size)[1] >> np.uint64(64 - COUNT_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(counts)], ["slot", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], size: int, threshold: float, counts: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The rarest elements of each text, of which a similar text must have one, and their places in order of rarity."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            texts, hashes = elements(part.column("text"), size)
+            common = counts.value[hashes >> np.uint64(64 - COUNT_BITS)]
+            order = np.lexsort((hashes, common, texts))
+            sizes = np.bincount(texts, minlength=part.num_rows)
+            places = np.arange(len(texts)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            # An element that no other text has brings no pair.
+            on = (places <= (1 - threshold) * sizes[texts] + 1e-6) & (common[order] > 1)
+            owner = pa.array(texts[on])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(owner), part.column("class").take(owner), pa.array(hashes[order][on].view(np.int64)),
+                 pa.array(places[on]), pa.array(sizes[texts[on]])],
+                ["id", "class", "element", "place", "size"],
+            )
+
+
+def _similar_pairs(texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """All pairs (a, b) of ``texts`` (id, class, text) of different classes that can reach ``threshold``."""
+    counted = texts.mapInArrow(partial(_count, size=size), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    rarest = texts.mapInArrow(
+        partial(_rarest, size=size, threshold=threshold, counts=texts.sparkSession.sparkContext.broadcast(counts)),
+        "id long, class long, element long, place long, size long",
+    ).checkpoint()
+    mixed = rarest.groupBy("element").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rarest = rarest.join(mixed.select("element"), "element", "left_semi")
+    a, b = rarest.alias("a"), rarest.alias("b")
+    most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = most >= (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-6
+    pairs = a.join(b, (F.col("a.element") == F.col("b.element")) & (F.col("a.class") < F.col("b.class")) & enough)
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def near_duplicates(
     documents: DataFrame,
     key: str = "doc_id",
@@ -208,8 +265,17 @@ def near_duplicates(
         .unionAll(second.where("near").select("a", "b"))
         .unionAll(members.where("id != first").select("id", "first"))
     )
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionAll(links.select("b", "a"))
-    final = connected_components(both).select(F.col("node").alias("id"), F.col("label").alias("class_id"))
+
+    def classes(links: DataFrame) -> DataFrame:
+        both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionAll(links.select("b", "a"))
+        return connected_components(both).select(F.col("node").alias("id"), F.col("label").alias("class_id"))
+
+    joined = classes(links)
+    placed = full.join(joined, "id", "left").select("id", "band", F.coalesce("class_id", "id").alias("class"))
+    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    open_ = placed.join(mixed, "band", "left_semi").select("id", "class").distinct()
+    third = compared(_similar_pairs(texts.join(open_, "id").checkpoint(), size, threshold)).where("near")
+    final = classes(joined.select(F.col("id").alias("a"), F.col("class_id").alias("b")).unionAll(third.select("a", "b")))
     labelled = signed.select("id").join(final, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id")).checkpoint()
     sizes = labelled.groupBy(F.col("class_id").alias("class")).agg(F.count("*").alias("class_size"))
     return labelled.join(sizes, F.col("class_id").eqNullSafe(F.col("class"))).select(

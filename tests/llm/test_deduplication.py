@@ -91,6 +91,18 @@ def test_near_classes_match_all_pairs(spark):
     }
 
 
+def test_links_within_a_family_of_unlike_variants(spark):
+    random_ = random.Random(11)
+    fixed = [[f"f{i}x{j}" for j in range(9)] for i in range(14)]
+    rows = []
+    for key in range(400):  # made-up form letters: 14 slots, each filled from a list of three
+        rows.append((key, " ".join(" ".join([*part, f"s{i}v{random_.randrange(3)}"]) for i, part in enumerate(fixed))))
+    expected = near_classes(rows)
+    assert 300 < len(set(expected.values())) < 380
+    found = near_duplicates(documents(spark, rows), bands=6, rows=1)  # few and large buckets
+    assert {r.doc_id: r.class_id for r in found.collect()} == expected
+
+
 def test_near_duplicates_of_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(None, text), (1, text), (2, text), (2, text), (None, None)]

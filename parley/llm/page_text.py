@@ -41,6 +41,8 @@ _REST_WORDS = set(
     "modal nav navbar navigation newsletter notice pager pagination popup promo promoted recommended related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe tags teaser toolbar widget".split()
 )
+# Words that make a name say how a page is laid out, such as "has-sidebar" or "comments-open".
+_STATE_WORDS = set("has with without no open closed enabled disabled".split())
 _TEXT_WORDS = set("article content entry main post story text".split())
 
 
@@ -56,8 +58,14 @@ class Block(NamedTuple):
 def _section(tag: str, attributes: str, outer: int) -> int:
     if _HIDDEN.search(attributes) or tag in _REST:
         return -1
-    words = {w for m in _NAMES.finditer(attributes) for w in _PARTS.findall((m[1] or m[2] or m[3] or "").lower())}
-    if words & _REST_WORDS or (tag == "header" and outer != 1):
+    if tag in ("html", "body"):  # their names describe the whole page
+        return outer
+    names = [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    parts = [set(_PARTS.findall(name)) for name in names]
+    words = {word for part in parts if not part & _STATE_WORDS for word in part}
+    # An article's names also list its topics and tags, so only a whole name such as "comment" speaks against it.
+    rest = set() if tag == "main" else set(names) if tag == "article" else words
+    if rest & _REST_WORDS or (tag == "header" and outer != 1):
         return -1
     if tag in ("article", "main") or (outer == 0 and words & _TEXT_WORDS):
         return 1 if outer >= 0 or tag == "main" else -1

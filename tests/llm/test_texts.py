@@ -121,6 +121,19 @@ def test_article_text():
     assert main_text(f"<div>{long_}</div><div><a>one</a> <a>two</a></div>") == long_.strip()
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single has-sidebar"><article>{}</article></body>',
+        '<html class="no-banner"><body id="menu"><article class="post comments-open tag-share">{}</article></body></html>',
+        '<body><div class="wrap with-sidebar"><main class="login search">{}</main></div></body>',
+    ],
+)
+def test_layout_names_do_not_hide_the_article(page):
+    inner = '<p>The text.</p><article class="comment"><p>Nice post.</p></article><div class="share-buttons"><p>Share</p></div>'
+    assert main_text(page.format(inner)) == "The text."
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 1), (1, "u", PAGE, 1), (None, None, None, 1)], "page_id long, url string, html string, text int")
     text = main_text(PAGE)

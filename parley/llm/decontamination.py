@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parley.llm.rows import numbered
 from parley.llm.words import find_words, slices, text_bytes
 
 BLOCK_BYTES = 16 << 20
@@ -39,7 +40,9 @@ class TestSet:
     def __init__(self, items: list[tuple[str, str]], width: int) -> None:
         words = find_words(*text_bytes(pa.array([text for _, text in items], pa.string())))
         self.width = width
-        self.names = [name for name, _ in items]
+        numbers: dict[str, int] = {}
+        named = np.array([numbers.setdefault(name, len(numbers)) for name, _ in items], np.int64)
+        self.names = list(numbers)
         self.vocabulary = np.unique(words.hashes)
         ids = np.searchsorted(self.vocabulary, words.hashes) + 1
         first = np.flatnonzero(np.diff(words.texts, prepend=-1))
@@ -50,7 +53,7 @@ class TestSet:
         keys, row = np.unique(rows_of(ids, places, lengths, width), return_inverse=True)
         self.keys, self.lengths = keys, np.zeros(len(keys), np.int64)
         self.lengths[row] = lengths
-        pairs = np.unique(np.stack([row.ravel(), words.texts[places]]), axis=1)
+        pairs = np.unique(np.stack([row.ravel(), named[words.texts[places]]]), axis=1)
         self.item = pairs[1]
         self.item_from = np.searchsorted(pairs[0], np.arange(len(keys) + 1))
         self.shortest = int(self.lengths.min(initial=width))
@@ -135,7 +138,7 @@ def benchmark_matches(
     of the matched items, as text) and ``contaminated``. An item of fewer words
     matches as a whole; one without words never does. Null texts have no words,
     items without an id are named ``""``, repeated items count once. Repeated
-    documents count alike, and as one row if the test set takes several blocks. The test set is compared in blocks of about ``block_bytes``,
+    documents count alike. The test set is compared in blocks of about ``block_bytes``,
     with one pass over the documents for each, so it may have any size.
     """
     spark = documents.sparkSession
@@ -145,6 +148,9 @@ def benchmark_matches(
     total = items.agg(F.sum(F.octet_length("content") + 100)).first()[0] or 0
     blocks = total // block_bytes + 1
     rows = documents.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    if blocks > 1:
+        whole = numbered(rows)
+        rows = whole.select(F.col("row").alias("id"), "document.text")
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, hits array<int>, items array<string>"
     passes = []
     for number in range(blocks):
@@ -161,6 +167,8 @@ def benchmark_matches(
                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
             )
+            .withColumnRenamed("id", "row")
+            .join(whole.select("row", "document.id"), "row")
         )
     return found.select(F.col("id").alias(key), "n_words", "hits", "items", (F.size("hits") > 0).alias("contaminated"))
 

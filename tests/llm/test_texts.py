@@ -180,6 +180,17 @@ def test_matches_equal_brute_force(spark, block_bytes):
         assert digest[key] == (len(words(t)), len(hits), len(names), code, bool(hits))
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 24, 150])
+def test_matches_of_rows_without_own_id(spark, block_bytes):
+    rows = [(None, "one two three"), (None, "clean"), (None, "clean"), (7, "six seven eight"), (7, "clean too"), (7, "clean too")]
+    items = [(1, "one two three"), (1, "one two three"), (1, "two three"), (2, "seven eight"), (3, "x y z")]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_matches(documents(spark, rows), tests, width=2, block_bytes=block_bytes).collect()
+    assert Counter((r.doc_id, r.n_words, tuple(r.hits), tuple(r["items"])) for r in found) == Counter(
+        [(None, 3, (0, 1, 2), ("1",)), (None, 1, (), ()), (None, 1, (), ()), (7, 3, (1, 2), ("2",)), (7, 2, (), ()), (7, 2, (), ())]
+    )
+
+
 def test_matches_with_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert not benchmark_matches(documents(spark, [(1, "a b c")]), none).first().contaminated

@@ -8,16 +8,21 @@ lost executor costs one stage's tasks at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import decontamination, exact_duplicates, jobs, line_quality, near_duplicates
+from parley.llm.rows import numbered
 from parley.session import run_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is in ``dropped``; documents without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``find`` gives, from (row, text). Ids play no part, as they may be null or repeat."""
+    rows = numbered(docs)
+    dropped = find(rows.select("row", "document.text")).select("row")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,18 +32,18 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of identical texts."""
-    return _without(docs, exact_duplicates.exact_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, lambda rows: exact_duplicates.exact_duplicates(rows, "row").where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, lambda rows: near_duplicates.near_duplicates(rows, "row").where(~F.col("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = decontamination.benchmark_matches(docs, jobs.read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    benchmark = jobs.read_table(spark, sf_dir, "benchmark")
+    return _without(docs, lambda rows: decontamination.benchmark_matches(rows, benchmark, "row").where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

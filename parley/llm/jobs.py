@@ -17,6 +17,7 @@ from parley.llm import exact_duplicates as exact
 from parley.llm import languages as spoken
 from parley.llm import repeated_passages as repeats
 from parley.llm import token_counts as tokens
+from parley.llm.rows import numbered
 
 SEQUENCE_BYTES = 1 << 14
 """Length of a packed training sequence, in UTF-8 bytes."""
@@ -52,16 +53,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.repeats_digest(repeats.remove_repeats(read_table(spark, folder, "documents")))
 
 
-def packed(documents: DataFrame) -> DataFrame:
-    """Documents packed into sequences of ``SEQUENCE_BYTES``; texts with the same words are a cluster."""
-    words = F.trim(F.regexp_replace(F.lower("text"), r"\s++", " "))
-    rows = documents.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), F.xxhash64(words).alias("cluster"))
+def same_words() -> Column:
+    """A hash that texts share if they differ in case and white space only."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower("text"), r"\s++", " ")))
+
+
+def packed(documents: DataFrame, cluster: Column | None = None) -> DataFrame:
+    """Documents packed into sequences of ``SEQUENCE_BYTES``, those of a cluster apart; by default texts with the same words are one."""
+    cluster = same_words() if cluster is None else cluster
+    rows = documents.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), cluster.alias("cluster"))
     return packing.pack_documents(rows, "n_bytes", "cluster", SEQUENCE_BYTES)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence and place of each piece of each document."""
-    return packed(read_table(spark, folder, "documents"))
+    """The training sequence and place of each piece of each document; near copies are in different sequences."""
+    rows = numbered(read_table(spark, folder, "documents"))
+    classes = near.near_duplicates(rows.select("row", "document.text"), "row")
+    # Texts without a word have no near copies, but may have exact ones.
+    cluster = F.when(F.col("class_size") > 1, F.col("class_id")).otherwise(same_words())
+    return packed(rows.join(classes, "row").select("document.*", "class_id", "class_size"), cluster)
 
 
 def token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

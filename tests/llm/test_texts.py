@@ -245,6 +245,14 @@ def test_language_spans(spark):
 # --- packing --------------------------------------------------------------------
 
 
+def test_near_copies_are_packed_apart(spark, scratch_dir):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words[:i], "changed", *words[i + 1 :]]), f"s{i}") for i in (0, 1, 98, 99)] + [(200, "!!", "a"), (201, "!!", "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r.sequence_id for r in jobs.packed_sequences(spark, scratch_dir).collect()}
+    assert len({found[key] for key in (0, 1, 98, 99)}) == 4 and found[200] != found[201]
+
+
 def test_packing_keeps_every_document_and_rule(spark):
     random_ = random.Random(9)
     rows = [(i, random_.randrange(0, 260), "hot" if i % 3 else f"s{i % 40}", random_.randrange(400)) for i in range(3000)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parley.llm import decontamination, line_quality, near_duplicates as near, packing, page_text, personal_data as private
 from parley.llm import exact_duplicates as exact
+from parley.llm import harmonic_packing as harmonic
 from parley.llm import languages as spoken
 from parley.llm import repeated_passages as repeats
 from parley.llm import token_counts as tokens
@@ -74,10 +75,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed(rows.join(classes, "row").select("document.*", "class_id", "class_size"), cluster)
 
 
+def _vocabulary(name: str) -> str:
+    """A tokenizer file of ``$TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+    """Documents as tokens in training sequences of 2,048 without padding, by default under ``word_bpe_49k.json``."""
+    tokenizer = tokenizer or _vocabulary("word_bpe_49k.json")
+    return harmonic.pack_tokens(read_table(spark, folder, "documents"), tokenizer, end_id)
+
+
 def token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Tokens of each document under a sentencepiece model, by default that of ``$TOKENIZER_DIR``."""
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return tokens.token_counts(read_table(spark, folder, "documents"), model)
+    return tokens.token_counts(read_table(spark, folder, "documents"), model or _vocabulary("piece_bpe_32k.model"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from parley.llm.token_ids import blank_words, library_words
 from parley.llm.words import slices
@@ -160,12 +161,7 @@ def pack_tokens(
     documents.sparkSession.sparkContext.addFile(tokenizer)
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {PIECE}"
-    arrow = pa.schema([("id", _arrow_type(rows)), *((part.split()[0], pa.int64()) for part in PIECE.split(", "))])
+    arrow = to_arrow_schema(documents.sparkSession.createDataFrame([], schema).schema)
     packed = rows.mapInArrow(partial(_pack, name=tokenizer.rpartition("/")[2], end_id=end_id, capacity=capacity, schema=arrow), schema)
     return packed.withColumnRenamed("id", key)
 
-
-def _arrow_type(rows: DataFrame) -> pa.DataType:
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    return to_arrow_type(rows.schema["id"].dataType)

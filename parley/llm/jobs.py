@@ -17,6 +17,7 @@ from parley.llm import exact_duplicates as exact
 from parley.llm import harmonic_packing as harmonic
 from parley.llm import languages as spoken
 from parley.llm import repeated_passages as repeats
+from parley.llm import token_alignment as alignment
 from parley.llm import token_counts as tokens
 from parley.llm.rows import numbered
 
@@ -86,6 +87,13 @@ def token_sequences(spark: SparkSession, folder: str, tokenizer: str | None = No
     return harmonic.pack_tokens(read_table(spark, folder, "documents"), tokenizer, end_id)
 
 
+def aligned_tokens(spark: SparkSession, folder: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, by default ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``."""
+    return alignment.align_tokens(
+        read_table(spark, folder, "documents"), byte_level or _vocabulary("byte_bpe_50k.json"), pieces or _vocabulary("piece_bpe_32k.model")
+    )
+
+
 def token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Tokens of each document under a sentencepiece model, by default that of ``$TOKENIZER_DIR``."""
     return tokens.token_counts(read_table(spark, folder, "documents"), model or _vocabulary("piece_bpe_32k.model"))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
+from parley.llm import token_alignment
 from parley.llm.harmonic_packing import Sequences, pack_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -75,3 +78,52 @@ def test_classes_take_a_fixed_number_of_whole_documents():
 def test_token_sequences_of_nothing(spark):
     docs = documents(spark, ["a"]).where("false")
     assert pack_tokens(docs, f"{FOLDER}/word_bpe_49k.json", 1).collect() == []
+
+
+def spans(pieces: list[bytes]) -> list[tuple[int, int]]:
+    ends = [sum(map(len, pieces[: i + 1])) for i in range(len(pieces))]
+    return list(zip([0, *ends], ends))
+
+
+def aligned(texts: list[str | None]) -> list[tuple]:
+    """Every pair of tokens compared, with the libraries run on whole texts."""
+    a_side, b_side = token_alignment.byte_level_side(f"{FOLDER}/byte_bpe_50k.json"), token_alignment.piece_side(f"{FOLDER}/piece_bpe_32k.model")
+    library = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    library.encode_special_tokens = True
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{FOLDER}/piece_bpe_32k.model")
+
+    def pieces(side, ids):
+        return [side.data[side.starts[i] : side.starts[i] + side.sizes[i]].tobytes() for i in ids]
+
+    found, linked = [], Counter()
+    for text in texts:
+        a, b = (library.encode(f" {text}", add_special_tokens=False).ids, model.encode(text)) if text else ([], [])
+        if any(b"".join(pieces(side, ids)) != f" {text}".encode() for side, ids in ((a_side, a), (b_side, b))):
+            a, b = [], []
+        over_a, over_b = spans(pieces(a_side, a)), spans(pieces(b_side, b))
+        links = [(x, y) for x, (s, e) in zip(a, over_a) for y, (t, f) in zip(b, over_b) if s < f and t < e]
+        linked.update(links)
+        ends = sorted({e for _, e in over_a} & {e for _, e in over_b})
+        groups = []
+        for low, high in zip([0, *ends], ends):
+            groups.append("|".join(",".join(str(i) for i, (_, e) in zip(ids, over) if low < e <= high) for ids, over in ((a, over_a), (b, over_b))))
+        found.append((len(a), len(b), len(groups), links, hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""))
+    best = defaultdict(int)
+    for (_, y), n in linked.items():
+        best[y] = max(best[y], n)
+    return [(a, b, g, len(li), sum(linked[x] == best[x[1]] for x in li), sum(linked[x] for x in li), digest) for a, b, g, li, digest in found]
+
+
+@pytest.mark.parametrize("block", [1 << 24, 50])
+def test_tokens_are_aligned_as_by_comparing_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(token_alignment, "BLOCK_LINKS", block)
+    texts = [*odd_texts(), "The mayor's unbelievable re-election, again", "unbelievable " * 300]
+    docs = documents(spark, texts)
+    rows = docs.collect()
+    found = token_alignment.align_tokens(docs, f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model").collect()
+    assert Counter(map(tuple, found)) == Counter((r.doc_id, *values) for r, values in zip(rows, aligned([r.text for r in rows])))
+
+
+def test_alignment_of_nothing(spark):
+    docs = documents(spark, ["a"]).where("false")
+    assert token_alignment.align_tokens(docs, f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model").collect() == []

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, line_quality, near_duplicates as near, packing, page_text, personal_data as private
+from parley.llm import decontamination, line_quality, near_duplicates as near, packing, page_text, personal_data as private, phrases
 from parley.llm import exact_duplicates as exact
 from parley.llm import harmonic_packing as harmonic
 from parley.llm import languages as spoken
@@ -131,3 +131,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return spoken.label_languages(documents, known).select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", "score", F.size("spans").cast("long").alias("n_spans")
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))

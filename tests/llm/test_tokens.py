@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -13,7 +14,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from parley.llm import token_alignment
+from parley.llm import phrases, token_alignment
 from parley.llm.harmonic_packing import Sequences, pack_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -127,3 +128,46 @@ def test_tokens_are_aligned_as_by_comparing_all_pairs(spark, monkeypatch, block)
 def test_alignment_of_nothing(spark):
     docs = documents(spark, ["a"]).where("false")
     assert token_alignment.align_tokens(docs, f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model").collect() == []
+
+
+# --- phrases ------------------------------------------------------------------
+
+
+def plain_collocations(rows: list[tuple[str | None, str | None]], least: int, share: int, top: int) -> set[tuple]:
+    """Every phrase of every piece, counted one by one."""
+    counts: dict[str, Counter] = defaultdict(Counter)
+    for lang, text in rows:
+        found = counts[lang or "und"]
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split("[.,;:!?\\x0A-\\x0D]", lowered):
+            words = re.findall("[^\\x20\\x09]+", piece)
+            found[()] += len(words)
+            found.update(tuple(words[i : i + n]) for n in range(1, 5) for i in range(len(words) - n + 1))
+    result = set()
+    for lang, f in counts.items():
+        candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        inside = {p[i : i + n]: 0 for p in candidates for n in range(2, len(p)) for i in range(len(p) - n + 1)}
+        for p, a in candidates.items():
+            for part in {p[i : i + n] for n in range(2, len(p)) for i in range(len(p) - n + 1)}:
+                inside[part] = max(inside[part], a)
+        rows_ = []
+        for p, a in candidates.items():
+            if 100 * inside.get(p, 0) < share * a:
+                score, k = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+                rows_.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(rows_)[:top], 1):
+            result.add((lang, rank, phrase.decode(), -a, left, right, f[()], -score))
+    return result
+
+
+@pytest.mark.parametrize("chunk", [1 << 20, 40])
+def test_collocations_are_those_of_counting_all_phrases(spark, monkeypatch, chunk):
+    monkeypatch.setattr(phrases, "SORTED_SUFFIXES", chunk)
+    pick = random.Random(5)
+    words = ["New", "york", "Ünder", "a", "b.", "c,", "\tthe", "of ", "the\n", "\x00", "x\x0by", "é"]
+    texts = [None, "", "...", " \t"] + [" ".join(pick.choice(words[: pick.randint(2, 12)]) for _ in range(pick.randint(1, 40))) for _ in range(300)]
+    rows = [(pick.choice(["en", "de", None]), text) for text in texts] + [("en", "in the city of new york today")] * 40
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "lang string, text string, n int").repartition(5)
+    found = phrases.collocations(docs, 12, 80, 50).collect()
+    assert {tuple(r) for r in found} == plain_collocations(rows, 12, 80, 50)
+    assert phrases.collocations(docs.where("false")).collect() == []

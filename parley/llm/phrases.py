@@ -34,7 +34,7 @@ from parley.session import run_dir
 WORDS = 4
 """Words of the longest phrases."""
 BITMAP_BITS = 27
-SORTED_SUFFIXES = 1 << 20
+SORTED_SUFFIXES = 1 << 18
 """Suffixes that are sorted at a time. Those with the same three leading words stay together up to this number."""
 
 _BYTES = np.arange(256)

@@ -1,7 +1,7 @@
 """File sources and sinks at the edges of the zones.
 
 * JSON inputs: one top-level array per file (the export format) or JSON
-  Lines, read under a declared schema with FAILFAST, so a non-boolean flag
+  Lines, told apart file by file and read under a declared schema with FAILFAST, so a non-boolean flag
   or a non-integer id stops the load instead of being guessed. A multi-line
   array cannot be split, so its parallelism is the file count; JSON Lines
   split freely.
@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,14 +31,31 @@ CSV_OPTIONS = {
 }
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType, array_per_file: bool = True) -> DataFrame:
-    """Records of JSON files under ``schema``; fails on a value of the wrong type."""
-    return (
-        spark.read.schema(schema)
-        .option("multiLine", "true" if array_per_file else "false")
-        .option("mode", "FAILFAST")
-        .json(path)
-    )
+def json_forms(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The JSON files at ``path`` that hold one array (True), and those with an object per line (False).
+
+    Only an array has a line that begins with a bracket, as no line of objects does. Files without text are left out.
+    """
+    form = spark.read.text(path).groupBy("_metadata.file_path").agg(F.bool_or(F.col("value").rlike(r"^\s*\[")).alias("array"))
+    forms: dict[bool, list[str]] = {True: [], False: []}
+    for row in form.collect():
+        forms[row.array].append(unquote(row.file_path))
+    return forms
+
+
+def read_json(spark: SparkSession, path: str, schema: T.StructType, array_per_file: bool | None = None) -> DataFrame:
+    """Records of JSON files under ``schema``; fails on a value of the wrong type.
+
+    A file holds one array or an object per line. Unless ``array_per_file`` says which, every file is read
+    in its own form; this takes a look at the text of all files first.
+    """
+    forms = json_forms(spark, path) if array_per_file is None else {array_per_file: [path]}
+    records = spark.createDataFrame([], schema)
+    for array, paths in forms.items():
+        if paths:
+            reader = spark.read.schema(schema).option("multiLine", str(array).lower()).option("mode", "FAILFAST")
+            records = records.unionByName(reader.json(paths))
+    return records
 
 
 def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

@@ -247,10 +247,10 @@ def streaming_sla_alerts(
 # --- incremental summaries ------------------------------------------------------
 
 
-def _digest(orders: DataFrame) -> tuple:
+def _digest(orders: DataFrame) -> str:
     """A fingerprint of the orders feed, whatever the order of its rows."""
     row = F.xxhash64("orderId", "cityCode")
-    return tuple(orders.agg(F.count("*"), F.bit_xor(row), F.sum((row % 1_000_003).cast("decimal(38,0)")).cast("string")).first())
+    return "-".join(map(str, orders.agg(F.count("*"), F.bit_xor(row), F.sum((row % 1_000_003).cast("decimal(38,0)")).cast("string")).first()))
 
 
 def _fold_summary(
@@ -259,8 +259,8 @@ def _fold_summary(
 ) -> DataFrame:
     """A summary table kept current: history first, then every landed batch.
 
-    The history is merged once per ``root``. If the orders feed has changed since the last
-    run, all buckets are published anew with its cities.
+    The history is merged once per ``root``. The orders feed is kept in the same buckets, so a batch reads only the
+    orders it touches. If the feed has changed since the last run, all buckets are published anew with its cities.
     """
     ensure_utc(spark)
     table = f"{root}/summary"
@@ -272,8 +272,10 @@ def _fold_summary(
         return merge_role_aggregates(facts, [*keys, "bucket"])
 
     def publish(facts: DataFrame, touched: list[int]) -> None:
-        write_buckets(summarize(facts, orders, keep=["bucket"]), table, "bucket")
+        known = spark.read.schema(stored_orders).parquet(f"{root}/orders/feed={digest}").where(F.col("bucket").isin(touched))
+        write_buckets(summarize(facts, known.select(orders.columns), keep=["bucket"]), table, "bucket")
 
+    stored_orders = T.StructType([*orders.schema.fields, T.StructField("bucket", T.IntegerType())])
     empty = spark.createDataFrame([], history.schema)
     summary = summarize(facts_of(empty), orders, keep=["bucket"]).schema
     spark.createDataFrame([], summary).write.mode("append").partitionBy("bucket").parquet(table)
@@ -281,11 +283,13 @@ def _fold_summary(
     runs_schema = "run long, orders string"
     spark.createDataFrame([], runs_schema).write.mode("append").parquet(f"{root}/runs")
     last = spark.read.schema(runs_schema).parquet(f"{root}/runs").orderBy(F.desc("run")).first()
-    digest, everything = str(_digest(orders)), list(range(buckets))
+    digest, everything = _digest(orders), list(range(buckets))
     if last is None:
         # Batch -1: a run that stops before it is noted below merges the history anew into the same slots.
         state.write(facts_of(history), -1, everything)
     if last is None or last.orders != digest:
+        known = orders.where(F.col("orderId").isNotNull()).withColumn("bucket", bucket_of(buckets, "orderId"))
+        write_buckets(known.unionByName(spark.createDataFrame([(None, None, 0)], stored_orders)), f"{root}/orders/feed={digest}", "bucket")
         publish(state.latest(everything), everything)
         run = spark.createDataFrame([(last.run + 1 if last else 0, digest)], runs_schema)
         run.coalesce(1).write.mode("append").parquet(f"{root}/runs")

@@ -23,9 +23,22 @@ def test_json_arrays_come_back_as_stored(spark, small_dir):
     assert multiset(jobs.json_array_scan(spark, small_dir).collect()) == multiset(inputs.read_messages(spark, small_dir).collect())
 
 
+def test_json_files_are_read_in_their_own_form(spark, small_dir, scratch_dir):
+    orders, out = inputs.read_orders(spark, small_dir), f"{scratch_dir}/with space, 100%/in"
+    files.write_json_arrays(orders, f"{out}/a", 40)
+    files.write_json_lines(orders, f"{out}/b")
+    # An indented array with keys in another order, one unknown and one missing, and an empty one.
+    for name, text in {"c": '\n [\n {"x": [1],\n "cityCode": "[L]",\n "orderId": 7},\n {"orderId": 8} ]\n', "d": "[]"}.items():
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{out}/{name}")
+    found = multiset(files.read_json(spark, f"{out}/*", orders.schema).collect())
+    stored = multiset(orders.collect())
+    assert found == stored + stored + Counter([(7, "[L]"), (8, None)])
+    assert files.read_json(spark, f"{out}/d", orders.schema).collect() == []
+
+
 # The records below are made up for the tests.
 @pytest.mark.parametrize("record", ['{"orderId": "1"}', '{"orderId": 1.5}', '{"resolution": "true"}', '{"priority": 1}'])
-@pytest.mark.parametrize("array", [True, False])
+@pytest.mark.parametrize("array", [True, False, None])
 def test_json_of_wrong_type_fails(spark, scratch_dir, record, array):
     text = f"[{record}]" if array else record
     spark.createDataFrame([(text,)], "value string").write.text(f"{scratch_dir}/in")

@@ -22,6 +22,7 @@ from parley.operators import (
     landings,
     models,
     operational,
+    outcomes,
     quality,
     sketches,
     threads,
@@ -570,3 +571,30 @@ def reopened_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations in which the customer wrote again after they were resolved."""
     history, landed = _with_landed(spark, folder)
     return operational.reopened_conversations(history.unionByName(landed))
+
+
+# --- outcomes -------------------------------------------------------------------
+
+
+def _lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.orders_lookup(inputs.read_orders(spark, folder))
+
+
+def resolution_survival_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of conversations still unresolved after as many seconds, per city."""
+    return outcomes.resolution_survival_by_city(_cleaned(spark, folder), _lookup(spark, folder))
+
+
+def agent_handoff_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds that similar conversations take longer per hand-over."""
+    return outcomes.agent_handoff_cost(_cleaned(spark, folder), _lookup(spark, folder))
+
+
+def response_time_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting levels of each city's first response delay."""
+    return outcomes.response_time_change_points(_per_order(spark, folder), _lookup(spark, folder))
+
+
+def staffing_need_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest agents that answer each hour's chats in time."""
+    return outcomes.staffing_need_hourly(timelines.conversation_sessions(_cleaned(spark, folder)))

@@ -23,7 +23,9 @@ from parley.operators import (
     models,
     operational,
     outcomes,
+    paths,
     quality,
+    routing,
     sketches,
     threads,
     timelines,
@@ -598,3 +600,13 @@ def response_time_change_points(spark: SparkSession, folder: str) -> DataFrame:
 def staffing_need_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest agents that answer each hour's chats in time."""
     return outcomes.staffing_need_hourly(timelines.conversation_sessions(_cleaned(spark, folder)))
+
+
+def conversation_path_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Courses that many conversations share, and how often they end resolved."""
+    return paths.conversation_path_patterns(_cleaned(spark, folder))
+
+
+def agent_escalation_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents by how much conversations end up with them through chains of hand-overs."""
+    return routing.agent_escalation_rank(timelines.agent_handoffs(_cleaned(spark, folder)))

@@ -31,6 +31,7 @@ from parley.operators import (
     timelines,
 )
 from parley.plans import merge, pipeline
+from parley.streaming import idle, versions
 from parley.streaming import landings as landing_stream
 from parley.schemas import CONVERSATION_COLUMNS, CONVERSATIONS, MESSAGE_COLUMNS
 from parley.session import ensure_utc, is_local, lake_root, run_dir
@@ -518,6 +519,20 @@ def summary_upsert_by_order(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def streaming_idle_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for unresolved conversations that have gone silent after a landed message."""
+    return idle.streaming_idle_conversations(
+        spark, _cleaned(spark, folder), _landing_source(folder), run_dir(spark, "streaming_idle_conversations")
+    )
+
+
+def summary_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the per-order summary as one whole version per day of landings; returns the version log."""
+    return versions.summary_versions(
+        spark, _cleaned(spark, folder), inputs.read_orders(spark, folder), _landing_source(folder), run_dir(spark, "summary_versions")
+    )
+
+
 # --- operations -----------------------------------------------------------------
 
 

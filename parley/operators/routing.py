@@ -1,6 +1,6 @@
-"""Where hand-overs lead: escalation points among the agents, and pools of agents who work together.
+"""Where hand-overs lead: escalation points among the agents.
 
-Both work on the links between agents, with the number of hand-overs as their weight. Every agent's row carries
+Agents are linked by their hand-overs, whose number is a link's weight. Every agent's row carries
 its outgoing links, so a round is one shuffle: rows send their messages along the links and to themselves.
 """
 

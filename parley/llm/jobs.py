@@ -19,7 +19,6 @@ from parley.llm import languages as spoken
 from parley.llm import repeated_passages as repeats
 from parley.llm import token_alignment as alignment
 from parley.llm import token_counts as tokens
-from parley.llm.rows import numbered
 
 SEQUENCE_BYTES = 1 << 14
 """Length of a packed training sequence, in UTF-8 bytes."""
@@ -60,20 +59,19 @@ def same_words() -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.lower("text"), r"\s++", " ")))
 
 
-def packed(documents: DataFrame, cluster: Column | None = None) -> DataFrame:
-    """Documents packed into sequences of ``SEQUENCE_BYTES``, those of a cluster apart; by default texts with the same words are one."""
-    cluster = same_words() if cluster is None else cluster
-    rows = documents.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), cluster.alias("cluster"))
+def packed(documents: DataFrame) -> DataFrame:
+    """Documents packed into sequences of ``SEQUENCE_BYTES``; those with the same words are kept apart."""
+    rows = documents.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), same_words().alias("cluster"))
     return packing.pack_documents(rows, "n_bytes", "cluster", SEQUENCE_BYTES)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and place of each piece of each document; near copies are in different sequences."""
-    rows = numbered(read_table(spark, folder, "documents"))
-    classes = near.near_duplicates(rows.select("row", "document.text"), "row")
+    documents = read_table(spark, folder, "documents")
+    rows = near.near_marks(documents.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), same_words().alias("same"), "text"))
     # Texts without a word have no near copies, but may have exact ones.
-    cluster = F.when(F.col("class_size") > 1, F.col("class_id")).otherwise(same_words())
-    return packed(rows.join(classes, "row").select("document.*", "class_id", "class_size"), cluster)
+    clusters = rows.withColumn("clusters", F.concat("marks", F.array("same")))
+    return packing.pack_documents(clusters, "n_bytes", "clusters", SEQUENCE_BYTES)
 
 
 def _vocabulary(name: str) -> str:

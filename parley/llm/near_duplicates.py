@@ -120,6 +120,17 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -
             )
 
 
+def near_marks(documents: DataFrame, text: str = "text", size: int = WORDS, bands: int = 12, rows: int = 3) -> DataFrame:
+    """``documents`` without their text, with ``marks``, of which near copies share at least one.
+
+    At a similarity of 0.8 all of 12 bands of 3 registers differ in one of 5,000 pairs. Unlike texts may share a mark too. A text without words has none.
+    """
+    others = [name for name in documents.columns if name != text]
+    rows_ = documents.select(F.struct(*others).alias("id"), F.col(text).alias("text"))
+    schema = f"id {rows_.schema['id'].dataType.simpleString()}, sum_1 long, sum_2 long, bands array<long>"
+    return rows_.mapInArrow(partial(_sign, size=size, bands=bands, rows=rows), schema).select("id.*", F.col("bands").alias("marks"))
+
+
 class Comparison(NamedTuple):
     """Weighted Jaccard similarity of pairs of texts, and the shingles that the first text has more often: pair and hash."""
 

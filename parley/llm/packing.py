@@ -11,15 +11,17 @@ the document opens a new sequence.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 GROUP_ROWS = 10_000
 BITS = 1 << 12
+CLUSTER_BITS = 1 << 16
 _NUMBERS = 1 << 32
 
 
@@ -34,13 +36,15 @@ class Sequences:
         self.sources: dict[int, list[int]] = {}
         self.per_source = per_source
 
-    def place(self, length: int, source: int, cluster: int) -> tuple[int, int]:
+    def place(self, length: int, source: int, clusters: Iterable[int]) -> tuple[int, int]:
         """Put a document into the tightest sequence without a conflict: its number and where the document starts."""
-        source_bit, cluster_bit = 1 << source % BITS, 1 << cluster % BITS
+        source_bit, cluster_bits = 1 << source % BITS, 0
+        for cluster in clusters:
+            cluster_bits |= 1 << cluster % CLUSTER_BITS
         at = bisect_left(self.room, (length, -1))
         while at < len(self.room):
             room, number = self.room[at]
-            if not (self.clusters[number] & cluster_bit or self.sources[number][-1] & source_bit):
+            if not (self.clusters[number] & cluster_bits or self.sources[number][-1] & source_bit):
                 del self.room[at]
                 break
             at += 1
@@ -48,7 +52,7 @@ class Sequences:
             room, number = self.capacity, self.opened
             self.opened += 1
             self.clusters[number], self.sources[number] = 0, [0] * self.per_source
-        self.clusters[number] |= cluster_bit
+        self.clusters[number] |= cluster_bits
         levels = self.sources[number]
         for level, held in enumerate(levels):
             if not held & source_bit:
@@ -96,20 +100,23 @@ def pack_documents(
     """Where every document goes: the key, ``piece``, ``length``, ``sequence_id`` and ``start``.
 
     A sequence holds ``capacity`` units of the ``length`` column, at most ``per_source``
-    documents of a source and one of a duplicate ``cluster``. A longer document
+    documents of a source and one of a duplicate ``cluster``; the column may also hold arrays, for documents that
+    belong to several. A longer document
     is cut into pieces, from 0: the full ones fill a sequence each, the rest is packed
     like a short document. Nothing is dropped: documents of null or no length
-    are given with a null sequence. Bitmaps have 4,096 places, so two sources may now and
+    are given with a null sequence. Bitmaps have 4,096 places for sources and 65,536 for clusters, so two may now and
     then count as one, never the reverse. A null source or cluster is never in
     conflict. Repeated rows are packed one by one; other columns are ignored.
     """
     groups = documents.count() // GROUP_ROWS + 1
     size = F.greatest(F.coalesce(F.col(length).cast("long"), F.lit(0)), F.lit(0))
+    one = not isinstance(documents.schema[cluster].dataType, ArrayType)
+    clusters = F.array(cluster) if one else F.coalesce(F.col(cluster), F.array())
     rows = documents.select(
         F.col(key).alias("id"),
         size.alias("size"),
         F.when(F.col(source).isNull(), F.xxhash64(F.lit(1), key)).otherwise(F.xxhash64(source)).alias("source"),
-        F.when(F.col(cluster).isNull(), F.xxhash64(F.lit(2), key)).otherwise(F.xxhash64(cluster)).alias("cluster"),
+        F.array_compact(F.transform(clusters, lambda mark: F.when(mark.isNotNull(), F.xxhash64(mark)))).alias("cluster"),
     )
     schema = f"id {rows.schema['id'].dataType.simpleString()}, piece long, length long, sequence_id long, start long"
     return (

@@ -14,5 +14,5 @@ def numbered(documents: DataFrame) -> DataFrame:
     The rows are written to the shared folder once, so a row keeps its number however often it is read.
     """
     folder = run_dir(documents.sparkSession, "rows")
-    documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(folder)
+    documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.option("compression", "zstd").parquet(folder)
     return documents.sparkSession.read.parquet(folder)

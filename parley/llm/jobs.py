@@ -71,7 +71,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     rows = near.near_marks(documents.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), same_words().alias("same"), "text"))
     # Texts without a word have no near copies, but may have exact ones.
     clusters = rows.withColumn("clusters", F.concat("marks", F.array("same")))
-    return packing.pack_documents(clusters, "n_bytes", "clusters", SEQUENCE_BYTES)
+    # Counting the plain table spares a second round of signatures.
+    return packing.pack_documents(clusters, "n_bytes", "clusters", SEQUENCE_BYTES, total=documents.count())
 
 
 def _vocabulary(name: str) -> str:

@@ -96,6 +96,7 @@ def pack_documents(
     key: str = "doc_id",
     source: str = "source",
     per_source: int = 2,
+    total: int | None = None,
 ) -> DataFrame:
     """Where every document goes: the key, ``piece``, ``length``, ``sequence_id`` and ``start``.
 
@@ -106,9 +107,10 @@ def pack_documents(
     like a short document. Nothing is dropped: documents of null or no length
     are given with a null sequence. Bitmaps have 4,096 places for sources and 65,536 for clusters, so two may now and
     then count as one, never the reverse. A null source or cluster is never in
-    conflict. Repeated rows are packed one by one; other columns are ignored.
+    conflict. Repeated rows are packed one by one; other columns are ignored. ``total`` is the number of rows, if
+    it's known; otherwise they are counted first.
     """
-    groups = documents.count() // GROUP_ROWS + 1
+    groups = (documents.count() if total is None else total) // GROUP_ROWS + 1
     size = F.greatest(F.coalesce(F.col(length).cast("long"), F.lit(0)), F.lit(0))
     one = not isinstance(documents.schema[cluster].dataType, ArrayType)
     clusters = F.array(cluster) if one else F.coalesce(F.col(cluster), F.array())

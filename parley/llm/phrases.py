@@ -5,7 +5,7 @@ far as it takes to count phrases:
 
 1. Words and word pairs are counted by hash. A bitmap of fixed size holds the frequent ones, and no
    suffix goes beyond them. A false hit costs a longer suffix, not correctness.
-2. Equal suffixes of a slice of text become one with its number. They are dealt to tasks by
+2. Equal suffixes of a slice of text become one with its number; short ones are added up per task. They are dealt to tasks by
    language and leading words.
 3. A task sorts its suffixes with a multikey three-way quicksort: at each depth the words of a partition
    are parted into less, equal and greater than one of them. The size of an equal partition is the count of
@@ -37,6 +37,7 @@ BITMAP_BITS = 27
 SORTED_SUFFIXES = 1 << 18
 """Suffixes that are sorted at a time. Those with the same three leading words stay together up to this number."""
 
+_SUFFIX = ["route", "lang", "suffix", "times"]
 _BYTES = np.arange(256)
 _ENDS_PIECE = np.isin(_BYTES, [*b".,;:!?", *range(0x0A, 0x0E)])
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(_BYTES, [0x20, 0x09])
@@ -119,8 +120,11 @@ def _frequent(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The distinct suffixes of each slice as far as they may be frequent, with their number and route."""
-    names = ["route", "lang", "suffix", "times"]
+    """The distinct suffixes of each slice as far as they may be frequent, with their number and route.
+
+    Suffixes of up to two words repeat from slice to slice, so a task adds them up before it gives them out.
+    """
+    short: list[pa.Table] = []
     for langs, words in _words(batches):
         if not len(words.starts):
             continue
@@ -136,16 +140,28 @@ def _suffixes(batches: Iterator[pa.RecordBatch], bitmap: Broadcast) -> Iterator[
         suffixes = binary_array(gather(words.text, words.starts, lengths), np.append(0, np.cumsum(lengths))).dictionary_encode()
         codes = suffixes.indices.to_numpy().astype(np.int64) * len(langs) + words.langs
         codes, first, times = np.unique(codes, return_index=True, return_counts=True)
-        # Counts of one and two words are added up over all tasks, so short suffixes may go anywhere.
-        short = mix(words.hashes[1] + words.hashes[0][0])
-        route = np.where(size > 2, words.hashes[2], short)[first]
+        size = size[first]
+        route = np.choose(np.minimum(size, 3), [np.uint64(0), *(hashes[first] for hashes in words.hashes[:3])])
         columns = [
             pa.array(route.view(np.int64)),
             langs.take(pa.array(codes % len(langs))),
             suffixes.dictionary.cast(pa.large_string()).cast(pa.string()).take(pa.array(codes // len(langs))),
             pa.array(times),
         ]
-        yield from pa.table(columns, names).to_batches(1 << 14)
+        found = pa.table(columns, _SUFFIX)
+        yield from found.filter(pa.array(size > 2)).to_batches(1 << 14)
+        short.append(found.filter(pa.array(size < 3)))
+        if sum(map(len, short)) > SORTED_SUFFIXES:
+            short = [_added_up(short)]
+            if len(short[0]) > SORTED_SUFFIXES // 2:
+                yield from short.pop().to_batches(1 << 14)
+    if short:
+        yield from _added_up(short).to_batches(1 << 14)
+
+
+def _added_up(suffixes: list[pa.Table]) -> pa.Table:
+    """Each suffix once, with all its occurrences."""
+    return pa.concat_tables(suffixes).group_by(_SUFFIX[:3], use_threads=False).aggregate([("times", "sum")]).rename_columns(_SUFFIX)
 
 
 def sorted_counts(words: np.ndarray, times: np.ndarray, least: int, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

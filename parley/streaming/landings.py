@@ -275,7 +275,7 @@ def _fold_summary(
         known = spark.read.schema(stored_orders).parquet(f"{root}/orders/feed={digest}").where(F.col("bucket").isin(touched))
         write_buckets(summarize(facts, known.select(orders.columns), keep=["bucket"]), table, "bucket")
 
-    stored_orders = T.StructType([*orders.schema.fields, T.StructField("bucket", T.IntegerType())])
+    stored_orders = T.StructType([*(T.StructField(f.name, f.dataType) for f in orders.schema.fields), T.StructField("bucket", T.IntegerType())])
     empty = spark.createDataFrame([], history.schema)
     summary = summarize(facts_of(empty), orders, keep=["bucket"]).schema
     spark.createDataFrame([], summary).write.mode("append").partitionBy("bucket").parquet(table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -17,7 +18,7 @@ from parley.llm.decontamination import benchmark_matches, match_digest
 from parley.llm.languages import label_languages, learn_languages
 from parley.llm.line_quality import keep_good, learn_quality, score_quality
 from parley.llm.packing import pack_documents
-from parley.llm.page_text import main_text, page_texts
+from parley.llm.page_text import is_article, main_text, page_texts
 from parley.llm.personal_data import personal_data, personal_data_digest, sanitised
 from parley.llm.token_counts import merges, text_tokens, token_counts
 
@@ -134,10 +135,69 @@ def test_layout_names_do_not_hide_the_article(page):
     assert main_text(page.format(inner)) == "The text."
 
 
+WORDS = " ".join(["word"] * 40)
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<footer><p>{}</p></footer>",
+        "<aside><p>{}</p></aside>",
+        '<div class="siteFooter"><p>{}</p></div>',
+        '<div class="cookie-notice"><p>{}</p></div>',
+        '<div class="c-comments__list"><div class="comment-body"><p>{}</p></div></div>',
+        '<form class="contact"><p>{}</p></form>',
+        '<div hidden><p>{}</p></div>',
+    ],
+)
+@pytest.mark.parametrize("size", [1, 40, 2000])
+def test_long_sections_beside_the_article_stay_out(rest, size):
+    text = rest.format(" ".join(["other"] * size))
+    page = f"<body>{text}<article><h1>Title</h1><p>{WORDS}</p>{text}<p>End.</p></article>{text}</body>"
+    assert main_text(page) == f"Title\n\n{WORDS}\n\nEnd."
+
+
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ("<p>One <svg/> two.</p>", "One two."),
+        ("<p>One <svg><title>icon</title><text>x</text></svg>two.</p>", "One two."),
+        ("<p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds.</p>", "So a=1 holds."),
+        ('<section class="related-work"><p>Others did this.</p></section>', "Others did this."),
+        ('<section title="the hidden truth" class="cookie-recipes"><p>Bake.</p></section>', "Bake."),
+        ('<div class="article-header"><h1>Title</h1></div>', "Title"),
+        ('<p title="5" tall">High.</p>', "High."),
+        ("<p>1 < 2 and <my-term>this</my-term>.</p>", "1 < 2 and this."),
+    ],
+)
+def test_nothing_inside_the_article_is_lost(part, text):
+    assert main_text(f"<nav><a href=x>x</a></nav><article><p>Before.</p>{part}<p>After.</p></article>") == f"Before.\n\n{text}\n\nAfter."
+    assert main_text(f'<form id="page"><article>{part}</article></form>') == text
+
+
+def test_known_sections_decide_whatever_their_words_and_links():
+    words, links = (0, 1, 9, 33, 36, 45, 90, 900), (0.0, 0.3, 0.7, 1.0)
+    for row in itertools.product(words[1:], links, words, links, words, links):
+        assert is_article((*row, 1)) and not is_article((*row, -1))
+
+
+def test_words_and_links_decide_without_section_names():
+    menu = "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(6))
+    page = f"<div><ul>{menu}</ul></div><div><h1>The title</h1><p>{WORDS}</p><p>{WORDS}</p></div><div><a href=x>Imprint</a></div><div>All rights reserved.</div>"
+    assert main_text(page) == f"The title\n\n{WORDS}\n\n{WORDS}"
+
+
+def test_very_long_and_broken_pages():
+    assert main_text(f"<article><p>{'word ' * 200_000}</p></article>") == ("word " * 200_000).strip()
+    for part in ("<a ", '<a b="', "<!", "</div>", "<div>", "<button>"):
+        assert main_text(f"<article><p>Text.</p></article>{part * 20_000}").startswith("Text.")
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 1), (1, "u", PAGE, 1), (None, None, None, 1)], "page_id long, url string, html string, text int")
     text = main_text(PAGE)
     assert Counter(map(tuple, page_texts(pages).collect())) == Counter({(1, "u", text, len(text)): 2, (None, None, "", 0): 1})
+    assert page_texts(pages.limit(0)).collect() == []
 
 
 # --- benchmark ----------------------------------------------------------------

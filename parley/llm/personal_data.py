@@ -1,18 +1,18 @@
-"""Personal data in texts, and the words around it that would give it away.
+"""Personal data in texts, and the words that would give it away.
 
 Patterns find the protected entities: mail addresses, IP addresses, card and
-phone numbers. Removing those alone isn't enough where a rare word stands
-next to the same entity again and again. So the whole corpus is counted: ``n(e)``
-and ``n(t)`` documents hold the entity and the term, in ``n(t, e)`` of them the term
-stands next to the entity. Of the information that the entity carries,
-``log(N / n(e))``, the term discloses the share
+phone numbers. Removing those alone isn't enough where a rare word turns up
+with the same entity again and again. So the whole corpus is counted: of ``N`` documents,
+``n(e)`` hold the entity, ``n(t)`` the term and ``n(t, e)`` both. Of the information that
+the entity carries, ``log(N / n(e))``, the term discloses the share
 
     log(N n(t, e) / (n(t) n(e))) / log(N / n(e))
 
 which is 1 for a term that occurs nowhere else, and 0 or less for one that says
-nothing. Terms above one threshold are generalised, above a higher one removed. A
-term must stand next to the entity in several different contexts, as copies of one
-passage are no evidence.
+nothing. Terms above one threshold are generalised, above a higher one removed,
+wherever they stand, also in documents without the entity. There must be evidence beyond chance: the
+surroundings of the entity must differ, as copies of one passage prove nothing, and
+``n(t, e) log2(N n(t, e) / (n(t) n(e)))`` must reach a number of bits.
 
 Everything is built from Spark's own column functions.
 """
@@ -24,7 +24,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.session import shared_dir
+from parley.session import run_dir
 
 # The look-behinds start a match at the first character of a run only, which is where the leftmost match starts.
 # Possessive quantifiers keep the matcher from going back into a run.
@@ -35,11 +35,15 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-TERM = r"[\p{L}\p{N}]++"
-CONTEXT = 60
+# Runs of letters and digits with a letter among them. Mail addresses are matched too, so that their parts don't count as terms.
+# They are sought at the start of a run only: \G would read a long run again after each of its terms.
+TERM = PATTERNS["email"].replace(r"\G|", "") + r"|(?<![\p{L}\p{N}])\p{N}*+\p{L}[\p{L}\p{N}]*+"
+SURROUNDINGS = 60
 CONTEXTS = 3
+EVIDENCE = 20.0
 GENERALISE = 0.7
 REMOVE = 0.9
+_CHUNK = 256
 _SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
@@ -95,24 +99,93 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _running(sizes: str) -> list[dict[str, Column]]:
+    """Steps that add ``ends``, the running total of an array of sizes. Chunks keep the work in proportion to its length."""
+
+    def add(totals: Column, size: Column) -> Column:
+        return F.array_append(totals, F.coalesce(F.try_element_at(totals, F.lit(-1)), F.lit(0)) + size)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.expr("cast(array() as array<int>)"), add)
+
+    starts = F.sequence(F.lit(1), F.size(sizes), F.lit(_CHUNK))
+    return [
+        {"chunks": F.transform(starts, lambda start: total(F.slice(sizes, start, F.lit(_CHUNK))))},
+        {"before": total(F.transform("chunks", lambda chunk: F.element_at(chunk, -1)))},
+        {"ends": F.flatten(F.transform("chunks", lambda chunk, i: F.transform(chunk, lambda end: end + F.coalesce(F.get("before", i - 1), F.lit(0)))))},
+    ]
+
+
+def term_places(texts: DataFrame) -> DataFrame:
+    """Every term of (row, text), lower-cased, as it is written, and where it stands."""
+    places = texts.select("row", F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("found"), F.split("text", TERM).alias("gaps"))
+    places = places.where(F.size("found") > 0)
+    places = places.select("row", "found", F.transform("found", lambda value, i: F.length(value) + F.length(F.get("gaps", i))).alias("sizes"))
+    for step in _running("sizes"):
+        places = places.withColumns(step)
+    return (
+        places.select("row", F.explode(F.arrays_zip("found", "ends")).alias("word"))
+        .where(~F.contains("word.found", F.lit("@")))
+        .select(
+            "row",
+            F.lower("word.found").alias("term"),
+            F.col("word.found").alias("value"),
+            (F.col("word.ends") - F.length("word.found")).alias("start"),
+            F.col("word.ends").alias("end"),
+        )
+    )
+
+
+def _terms(text: str) -> Column:
+    """The terms of a text, each one once."""
+    return F.array_distinct(F.filter(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)), lambda term: ~F.contains(term, F.lit("@"))))
+
+
+def telling_terms(found: DataFrame, total: int, contexts: int, evidence: float, generalise: float, remove: float) -> DataFrame:
+    """The terms that disclose an entity, and whether to ``generalise`` or ``remove`` them, from (row, text, near)."""
+    beside = found.select("row", F.explode("near").alias("near")).groupBy("row", "near.entity").agg(F.min("near.context").alias("context"))
+    by_entity = (
+        beside.groupBy("entity", "context").agg(F.count("*").alias("n"))
+        .groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("seen"))
+        .where((F.col("seen") >= contexts) & (F.col("n_entity") < total))
+    )
+    known = beside.join(by_entity.select("entity", "n_entity"), "entity")
+    pairs = (
+        known.join(found.where(F.size("near") > 0).select("row", "text"), "row")
+        .select("entity", "n_entity", "context", F.explode(_terms("text")).alias("term"))
+        .groupBy("entity", "term", "context").agg(F.count("*").alias("n"), F.first("n_entity").alias("n_entity"))
+        .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("seen"), F.first("n_entity").alias("n_entity"))
+        .where(F.col("seen") >= contexts)
+    )
+    frequency = found.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    disclosed = F.log2(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
+    return (
+        pairs.join(frequency, "term")
+        .select("term", (disclosed / F.log2(total / F.col("n_entity"))).alias("share"), (F.col("n_both") * disclosed).alias("bits"))
+        .where((F.col("share") >= generalise) & (F.col("bits") >= evidence))
+        .groupBy("term").agg(F.when(F.max("share") >= remove, "remove").otherwise("generalise").alias("kind"))
+    )
+
+
 def personal_data(
     documents: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    context: int = CONTEXT,
     contexts: int = CONTEXTS,
+    evidence: float = EVIDENCE,
     generalise: float = GENERALISE,
     remove: float = REMOVE,
 ) -> DataFrame:
     """Spans of every whole text that hold or disclose personal data.
 
     One row per row of ``documents``: the key, ``entities`` and ``terms``, both arrays of
-    (kind, start, end, value), places in characters with the end exclusive. Kinds are those of
-    ``PATTERNS``, and ``generalise`` and ``remove`` for terms: words within ``context`` characters of an entity
-    that disclose at least that share of it, in ``contexts`` different contexts or more. Null
-    texts are empty and have none. Repeated rows are marked alike and counted one by one; other columns are ignored.
+    (kind, start, end, value) by kind, then place, in characters with the end exclusive. Kinds are those of
+    ``PATTERNS``, and ``generalise`` and ``remove`` for terms: words that disclose at least that share of an entity, with
+    ``evidence`` bits of evidence and ``contexts`` different surroundings of the entity or more. Every place of such a
+    word is marked, in all documents. Null texts are empty and have none; an empty table gives no rows. Repeated rows are marked
+    alike and counted one by one; other columns are ignored.
     """
-    shared_dir(documents.sparkSession)
+    spark = documents.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
     matched = documents.select(
         F.col(key).alias("id"), content.alias("text"), *(F.regexp_extract_all(content, F.lit(PATTERNS[k]), F.lit(0)).alias(k) for k in KINDS)
@@ -122,65 +195,27 @@ def personal_data(
     spans = F.when(any_match, entity_spans(F.col("text"), {k: F.col(k) for k in KINDS})).otherwise(none)
 
     def near(span: Column) -> Column:
-        start = F.greatest(span["start"] - context, F.lit(0))
+        start = F.greatest(span["start"] - SURROUNDINGS, F.lit(0))
         before = F.substring(F.col("text"), start + 1, span["start"] - start)
-        after = F.substring(F.col("text"), span["end"] + 1, F.lit(context))
-        # Words that the context's outer edge may cut are left out.
-        first = F.when(start > 0, F.length(F.regexp_extract(before, r"^[\p{L}\p{N}]*", 0))).otherwise(0)
-        last = F.when(F.length(after) == context, F.length(F.regexp_extract(after, r"[\p{L}\p{N}]*$", 0))).otherwise(0)
+        after = F.substring(F.col("text"), span["end"] + 1, F.lit(SURROUNDINGS))
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-        return F.struct(
-            F.concat_ws(":", span["kind"], value).alias("entity"),
-            F.array(
-                F.struct((start + first).alias("at"), F.substring(before, first + 1, F.length(before)).alias("text")),
-                F.struct(span["end"].alias("at"), F.substring(after, F.lit(1), F.length(after) - last).alias("text")),
-            ).alias("sides"),
-            F.xxhash64(F.lower(before), F.lower(after)).alias("context"),
-        )
-
-    found = (
-        matched.select("id", "text", spans.alias("entities"))
-        .select("id", "entities", F.transform("entities", near).alias("near"))
-        .withColumn("row", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    total = found.count()
-
-    beside = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    by_entity = beside.groupBy("entity").agg(F.approx_count_distinct("row", 0.01).alias("n_entity"), F.count_distinct("context").alias("seen"))
-    words = (
-        beside.join(by_entity.where(F.col("seen") >= contexts).select("entity", "n_entity"), "entity")
-        .select("row", "entity", "n_entity", "context", F.explode("sides").alias("side"))
-        .select("*", F.regexp_extract_all("side.text", F.lit(TERM), F.lit(0)).alias("words"), F.split("side.text", TERM).alias("gaps"))
-        .select("row", "entity", "n_entity", "context", "side", F.explode(_placed("", F.col("words"), F.col("gaps"))).alias("word"))
-        .select(
-            "row", "entity", "n_entity", "context", F.lower("word.value").alias("term"), F.col("word.value").alias("value"),
-            (F.col("side.at") + F.col("word.start")).alias("start"), (F.col("side.at") + F.col("word.end")).alias("end"),
-        )
-    )
-    pairs = (
-        words.groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("n_both"), F.count_distinct("context").alias("seen"), F.first("n_entity").alias("n_entity"))
-        .where(F.col("seen") >= contexts)
-    )
-    frequency = (
-        documents.select(F.explode(F.array_distinct(F.split(F.lower(content), r"[^\p{L}\p{N}]++"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    )
-    share = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log(total / F.col("n_entity"))
-    telling = (
-        pairs.join(frequency, "term")
-        .where(F.col("n_entity") < total)
-        .select("entity", "term", share.alias("share"))
-        .where(F.col("share") >= generalise)
+        return F.struct(F.concat_ws(":", span["kind"], value).alias("entity"), F.xxhash64(F.lower(before), F.lower(after)).alias("context"))
+
+    folder = run_dir(spark, "personal")
+    (
+        matched.select(F.monotonically_increasing_id().alias("row"), "id", "text", spans.alias("entities"))
+        .select("*", F.transform("entities", near).alias("near"))
+        .write.option("compression", "zstd")
+        .parquet(f"{folder}/found")
     )
-    kind = F.when(F.max("share") >= remove, "remove").otherwise("generalise")
+    found = spark.read.parquet(f"{folder}/found")
+    # Written, so that Spark knows the size of the table: a small one is sent to all tasks, and no words are shuffled.
+    telling_terms(found, found.count(), contexts, evidence, generalise, remove).write.parquet(f"{folder}/terms")
     terms = (
-        words.join(telling, ["entity", "term"])
-        .groupBy("row", "start", "end", "value")
-        .agg(kind.alias("kind"))
+        term_places(found.select("row", "text"))
+        .join(spark.read.parquet(f"{folder}/terms"), "term")
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "value"))).alias("terms"))
-        .select("row", F.transform("terms", lambda t: F.struct(t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"))).alias("terms"))
+        .agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "value"))).alias("terms"))
     )
     return found.select("row", "id", "entities").join(terms, "row", "left").select(F.col("id").alias(key), "entities", F.coalesce("terms", none).alias("terms"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -19,7 +20,7 @@ from parley.llm.languages import label_languages, learn_languages
 from parley.llm.line_quality import keep_good, learn_quality, score_quality
 from parley.llm.packing import pack_documents
 from parley.llm.page_text import is_article, main_text, page_texts
-from parley.llm.personal_data import personal_data, personal_data_digest, sanitised
+from parley.llm.personal_data import personal_data, personal_data_digest, sanitised, span_list
 from parley.llm.token_counts import merges, text_tokens, token_counts
 
 # All addresses and numbers in these tests are made up.
@@ -74,17 +75,50 @@ def test_entities_match_plain_patterns(spark):
     assert Counter((r.doc_id, r.base_sha256) for r in found) == expected
 
 
-def test_telling_terms_are_marked(spark):
-    rows = [(i, f"note {i} from {word} zorblax to boss@corp.example, thanks {word}x") for i, word in enumerate("abcdefgh")]
-    rows += [(100 + i, f"another note from me to you, thanks {i}") for i in range(300)]
-    rows += [(500 + i, "call quixy at quix@mail.example") for i in range(9)]  # copies of one context prove nothing
+def plain_terms(rows):
+    """Spans of telling terms by counting every pair of a mail address and a word."""
+    words = re.compile(r"[^\W_]*[^\W\d_][^\W_]*")
+    mail = re.compile(PLAIN["email"])
+    texts = [mail.sub(lambda m: "@" * len(m[0]), text or "") for _, text in rows]
+    terms = [{word.lower() for word in words.findall(text)} for text in texts]
+    holders, around = defaultdict(set), {}
+    for i, (_, text) in enumerate(rows):
+        for match in mail.finditer(text or ""):
+            holders[match[0].lower()].add(i)
+            around.setdefault((match[0].lower(), i), []).append((text[max(match.start() - 60, 0) : match.start()], text[match.end() : match.end() + 60]))
+    n_term, kinds = Counter(term for found in terms for term in found), {}
+    for entity, having in holders.items():
+        for term in set().union(*(terms[i] for i in having)):
+            both = [i for i in having if term in terms[i]]
+            bits = math.log2(len(rows) * len(both) / (n_term[term] * len(having)))
+            share = bits / math.log2(len(rows) / len(having))
+            if len({around[entity, i][0] for i in both}) >= 3 and bits * len(both) >= 20 and share >= 0.7:
+                kinds[term] = "remove" if share >= 0.9 or kinds.get(term) == "remove" else "generalise"
+    marked = [sorted((kinds[m[0].lower()], m.start(), m.end()) for m in words.finditer(text) if m[0].lower() in kinds) for text in texts]
+    return Counter((key, ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)) for (key, _), spans in zip(rows, marked))
+
+
+def test_telling_terms_are_marked_everywhere(spark):
+    random_ = random.Random(4)
+    plain = [f"w{i}" for i in range(40)]
+
+    def words(size):
+        return " ".join(random_.choices(plain, k=size))
+
+    rows = [(i, f"{words(9)} {i} mail boss@corp.example {words(600)} Zorblax {words(3)} quill, zorblax.") for i in range(8)]
+    rows += [(20 + i, f"{words(5)} 😀 quill {words(2)}") for i in range(8)]  # terms without the entity
+    rows += [(100 + i, words(12)) for i in range(400)]
+    rows += [(600 + i, "call quixy at quix@mail.example") for i in range(9)]  # copies of one context prove nothing
+    rows += [(700, None), (701, ""), (702, "zorblaxes _zorblax_ zorblax@x.example ZORBLAX"), (702, "zorblaxes _zorblax_ zorblax@x.example ZORBLAX")]
     docs = documents(spark, rows)
     found = personal_data(docs)
-    terms = {r.doc_id: [(t.kind, t.value) for t in r.terms] for r in found.collect()}
-    assert terms[0] == [("remove", "zorblax")]
-    assert all(not terms[key] for key, _ in rows if key >= 100)
-    text = docs.select("doc_id", "text").join(found, "doc_id").where("doc_id = 0")
-    assert text.select(sanitised(F.col("text"), F.concat("entities", "terms"))).first()[0] == "note 0 from a  to [email], thanks ax"
+    expected = plain_terms(rows)
+    assert sum("remove" in spans and "generalise" in spans for _, spans in expected) == 8
+    spans = found.select("doc_id", span_list(F.col("terms"))).collect()
+    assert Counter(map(tuple, spans)) == expected
+    text = docs.select("doc_id", "text").join(found, "doc_id").where("doc_id = 702")
+    assert text.select(sanitised(F.col("text"), F.concat("entities", "terms"))).first()[0] == "zorblaxes __ [email] "
+    assert personal_data(docs.limit(0)).collect() == []
 
 
 # --- tokens -------------------------------------------------------------------

@@ -77,15 +77,15 @@ def _placed(kind: str, found: Column, gaps: Column) -> Column:
     """All matches with where they start and end, from the matches and the texts between them."""
     empty = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("spans"))
 
-    def add(state: Column, number: Column) -> Column:
-        start = state["at"] + F.length(F.get(gaps, number))
-        value = F.get(found, number)
-        end = start + F.length(value)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))
+    def add(state: Column, match: Column) -> Column:
+        start = state["at"] + match["gap"]
+        end = start + F.length(match["value"])
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), match["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    numbers = F.sequence(F.lit(0), F.size(found) - 1)
-    return F.when(F.size(found) > 0, F.aggregate(numbers, empty, add, lambda state: state["spans"])).otherwise(empty["spans"])
+    # Zipped outside the loop, as Spark would split the text again for every match inside it. The text behind the last match has none.
+    matches = F.filter(F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"))), lambda m: m["value"].isNotNull())
+    return F.when(F.size(found) > 0, F.aggregate(matches, empty, add, lambda state: state["spans"])).otherwise(empty["spans"])
 
 
 def entity_spans(text: Column, found: dict[str, Column]) -> Column:
@@ -108,11 +108,14 @@ def _running(sizes: str) -> list[dict[str, Column]]:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.expr("cast(array() as array<int>)"), add)
 
+    def from_start(part: Column, end: Column) -> Column:
+        return end + part["totals"] - F.element_at(part["chunks"], -1)
+
     starts = F.sequence(F.lit(1), F.size(sizes), F.lit(_CHUNK))
     return [
         {"chunks": F.transform(starts, lambda start: total(F.slice(sizes, start, F.lit(_CHUNK))))},
-        {"before": total(F.transform("chunks", lambda chunk: F.element_at(chunk, -1)))},
-        {"ends": F.flatten(F.transform("chunks", lambda chunk, i: F.transform(chunk, lambda end: end + F.coalesce(F.get("before", i - 1), F.lit(0)))))},
+        {"totals": total(F.transform("chunks", lambda chunk: F.element_at(chunk, -1)))},
+        {"ends": F.flatten(F.transform(F.arrays_zip("chunks", "totals"), lambda part: F.transform(part["chunks"], partial(from_start, part))))},
     ]
 
 
@@ -120,7 +123,8 @@ def term_places(texts: DataFrame) -> DataFrame:
     """Every term of (row, text), lower-cased, as it is written, and where it stands."""
     places = texts.select("row", F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("found"), F.split("text", TERM).alias("gaps"))
     places = places.where(F.size("found") > 0)
-    places = places.select("row", "found", F.transform("found", lambda value, i: F.length(value) + F.length(F.get("gaps", i))).alias("sizes"))
+    sizes = F.zip_with("found", "gaps", lambda value, gap: F.length(value) + F.length(gap))
+    places = places.select("row", "found", F.slice(sizes, F.lit(1), F.size("found")).alias("sizes"))
     for step in _running("sizes"):
         places = places.withColumns(step)
     return (

@@ -61,6 +61,12 @@ def test_payload_rules(spark):
     assert {r.payload: r.reason for r in found} == payloads
 
 
+def test_payloads_are_parsed_once_under_filters(spark, small_dir):
+    records = cleaned_landed_messages(inputs.read_landings(spark, small_dir)).where("orderId > 0 and messageSentTime is not null")
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0]") == 1
+
+
 def test_csv_lines_are_quoted_only_where_needed(spark, scratch_dir):
     values = ["#1", 'a "b"', "x,y", " z ", None]
     rows = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "a string, n int")

@@ -86,7 +86,8 @@ def conversation_path_patterns(messages: DataFrame, min_share: float = 0.1, paus
         )
         frequent = longer.groupBy("pattern").agg(F.sum("n").alias("conversations"), F.sum("resolved").alias("resolved"))
         found.append(frequent.where(F.col("conversations") / total >= min_share).checkpoint())
-        held = longer.join(found[-1].select("pattern"), "pattern", "left_semi").select(held.columns).checkpoint()
+        # Paths stay where they are; dealing them by pattern would bring all that hold a common one to a single task.
+        held = longer.join(F.broadcast(found[-1].select("pattern")), "pattern", "left_semi").select(held.columns).checkpoint()
     names = F.create_map(*[F.lit(text) for step in STEPS.items() for text in step])
     return reduce(DataFrame.unionByName, found).select(
         F.transform(F.split("pattern", ""), lambda step: names[step]).alias("pattern"), "conversations", "resolved"

@@ -47,6 +47,26 @@ def test_patterns_are_those_of_enumerating_all(spark):
     assert paths.conversation_path_patterns(messages.where("false")).collect() == []
 
 
+def test_paths_are_not_dealt_by_pattern(spark, monkeypatch):
+    columns = ["orderId", "customerId", "agentId", "fromId", "priority", "resolution", "messageSentTime"]
+    # Messages made up for the test.
+    messages = spark.range(20).selectExpr(
+        "id div 4", "1L", "2L", "1 + id % 2", "false", "false", "timestamp_seconds(id * 60)"
+    ).toDF(*columns)
+    plans, kind = [], type(messages)
+    checkpoint = kind.checkpoint
+
+    def noted(df, *args, **options):
+        if "path" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    assert paths.conversation_path_patterns(messages, 0.2).count() > 0
+    assert len(plans) > 2
+    assert not any("hashpartitioning(pattern" in plan for plan in plans)
+
+
 def handoffs(spark, pairs):
     return spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "orderId long, from_agent long, to_agent long")
 

@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS_PER_FILE = 500_000
+"""Rows of an exported file at most: CSV with quoted line breaks and compressed files are read by one task each."""
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -91,10 +94,11 @@ def csv_ready(df: DataFrame, time_format: str) -> DataFrame:
     return df.select(*[csv_text(f.name, f.dataType, time_format).alias(f.name) for f in df.schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, time_format: str) -> None:
+def write_csv(df: DataFrame, path: str, time_format: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace ``path`` with a CSV export of ``df`` (see the module notes)."""
     # The writer quotes a line that begins with the comment character, so that is one no text has.
-    csv_ready(df, time_format).write.mode("overwrite").options(**CSV_OPTIONS).option("comment", "\u0001").csv(path)
+    writer = csv_ready(df, time_format).write.mode("overwrite").options(**CSV_OPTIONS).option("comment", "\u0001")
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def csv_field(value: Column) -> Column:

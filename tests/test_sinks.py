@@ -64,6 +64,13 @@ def test_csv_quotes_only_fields_that_need_it(spark, scratch_dir):
     assert sorted(lines) == sorted(expected)
 
 
+def test_long_csv_exports_are_split_into_files(spark, scratch_dir):
+    path = f"{scratch_dir}/long"
+    files.write_csv(spark.range(0, 1_000_001, 1, 1), path, files.SUMMARY_TIME_FORMAT)
+    assert len(glob.glob(f"{path}/part-*.csv")) == 3
+    assert files.read_csv_lines(spark, path, ["id"]).distinct().count() == 1_000_001
+
+
 def test_full_refresh_twice_leaves_the_same_summary(spark, scratch_dir):
     zones = zones_for(scratch_dir)
     expected = multiset(conversation_summary(clean_messages(edge_messages(spark)), edge_orders(spark)).collect())

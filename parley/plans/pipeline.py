@@ -27,8 +27,8 @@ from parley.sources.tables import Zones, create_zone_tables, replace_table
 
 def land_raw_files(raw_messages: DataFrame, raw_orders: DataFrame, zones: Zones) -> None:
     """Archive both inputs, uncleaned, as JSON Lines with explicit nulls."""
-    files.write_json_lines(raw_messages, f"{zones.folder('raw')}/messages")
-    files.write_json_lines(raw_orders, f"{zones.folder('raw')}/orders")
+    files.write_json_lines(raw_messages, f"{zones.folder('raw')}/messages", zones.archive_compression)
+    files.write_json_lines(raw_orders, f"{zones.folder('raw')}/orders", zones.archive_compression)
 
 
 def load_raw_tables(spark: SparkSession, raw_messages: DataFrame, raw_orders: DataFrame, zones: Zones) -> None:

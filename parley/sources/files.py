@@ -74,9 +74,10 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) ->
     )
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
+def write_json_lines(df: DataFrame, path: str, compression: str = "none") -> None:
     """Replace ``path`` with JSON Lines part files; NULL fields are written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    writer = df.write.mode("overwrite").option("ignoreNullFields", "false").option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.json(path, compression=compression)
 
 
 def csv_text(column: str, data_type: T.DataType, time_format: str) -> Column:

@@ -25,7 +25,8 @@ class Zones:
     """Where the zones live: a lake root and the three zone databases.
 
     ``prefix`` is prepended to the database names, so that several lakes can
-    share one catalog.
+    share one catalog. ``archive_compression`` is the codec of the raw JSON copies,
+    such as ``gzip``.
     """
 
     root: str
@@ -34,6 +35,7 @@ class Zones:
     orders: str = "orders"
     summary: str = "customer_agent_conversations"
     quarantine: str = "landing_quarantine"
+    archive_compression: str = "none"
 
     def database(self, zone: str) -> str:
         return f"{self.prefix}{zone}_data"

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from conftest import multiset
 from fixtures import edge_messages, edge_orders, golden_messages, golden_orders
+from parley import jobs
 from parley.operators.cleaning import clean_messages
 from parley.operators.conversations import conversation_summary
 from parley.plans import pipeline
 from parley.schemas import CONVERSATION_COLUMNS, MESSAGE_COLUMNS
-from parley.sources import files, jdbc
+from parley.sources import files, inputs, jdbc
 from parley.sources.tables import Zones, append_table, create_zone_tables, replace_table
 
 
@@ -89,6 +90,14 @@ def test_raw_zone_keeps_nulls_and_raw_text(spark, scratch_dir):
     assert '"priority":null' in text and '"messageSentTime":"oops"' in text
 
 
+def test_raw_copies_of_the_lake_are_compressed(spark, small_dir):
+    jobs.raw_zone_landing(spark, small_dir)
+    folder = f"{jobs.default_zones(spark).folder('raw')}/messages"
+    assert glob.glob(f"{folder}/part-*.json.gz") and not glob.glob(f"{folder}/part-*.json")
+    raw = inputs.read_messages(spark, small_dir)
+    assert multiset(files.read_json(spark, folder, raw.schema).collect()) == multiset(raw.collect())
+
+
 def test_summary_append_adds_rows_each_time(spark, scratch_dir):
     zones = zones_for(scratch_dir)
     create_zone_tables(spark, zones)

@@ -61,7 +61,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType, array_per_fi
     return records
 
 
-def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000, compression: str = "none") -> None:
     """Write ``df`` as files that each hold one JSON array of objects; NULL fields are written as null."""
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
     (
@@ -70,7 +70,7 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) ->
         .agg(F.concat(F.lit("["), F.array_join(F.collect_list("record"), ",\n"), F.lit("]")).alias("value"))
         .select("value")
         .write.option("maxRecordsPerFile", 1)
-        .text(path)
+        .text(path, compression=compression)
     )
 
 

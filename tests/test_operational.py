@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ def test_json_arrays_come_back_as_stored(spark, small_dir):
     assert multiset(jobs.json_array_scan(spark, small_dir).collect()) == multiset(inputs.read_messages(spark, small_dir).collect())
 
 
+def test_compressed_arrays_take_less_room(spark, small_dir, scratch_dir):
+    orders, sizes = inputs.read_orders(spark, small_dir), []
+    for codec in ("none", "gzip"):
+        files.write_json_arrays(orders, f"{scratch_dir}/{codec}", compression=codec)
+        assert multiset(files.read_json(spark, f"{scratch_dir}/{codec}", orders.schema).collect()) == multiset(orders.collect())
+        sizes.append(sum(part.stat().st_size for part in Path(f"{scratch_dir}/{codec}").glob("part-*")))
+    assert sizes[1] < sizes[0] / 2
+
+
 def test_json_files_are_read_in_their_own_form(spark, small_dir, scratch_dir):
     orders, out = inputs.read_orders(spark, small_dir), f"{scratch_dir}/with space, 100%/in"
     files.write_json_arrays(orders, f"{out}/a", 40)

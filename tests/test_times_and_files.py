@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import statistics
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import multiset
+from fixtures import edge_messages
 from parley import jobs
 from parley.operators.cleaning import clean_messages, repair_timestamps
 from parley.operators.models import first_response_forecast
@@ -67,3 +69,16 @@ def test_forecast_is_the_mean_of_past_weekdays(spark, small_dir, weeks):
         value = next(v for v in r.values() if isinstance(v, float))
         low, high = (f(s(d) for d in past if d) for f, s in ((min, statistics.median_low), (max, statistics.median_high)))
         assert low <= value <= high
+
+
+def test_code_that_groups_by_repaired_times_is_small_enough_to_compile(spark, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which takes several times as long per message."""
+    messages = clean_messages(edge_messages(spark))
+    timed = messages.where("messageSentTime IS NOT NULL").groupBy("orderId", "messageSentTime").agg(F.bool_or("resolution"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        timed.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

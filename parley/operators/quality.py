@@ -57,9 +57,10 @@ def raw_data_quality_profile(raw: DataFrame) -> DataFrame:
 
     The table is unpivoted to (column, value) pairs and counted per pair
     first, so one shuffle of pre-aggregated pairs serves all ten columns
-    instead of ten distinct aggregations.
+    instead of ten distinct aggregations. A task keeps the distinct values of its rows in memory,
+    so the rows are first dealt by order into even shares, however large the files are.
     """
-    pairs = raw.select(
+    pairs = raw.select(*MESSAGE_COLUMNS).hint("rebalance", F.col("orderId")).select(
         F.explode(
             F.array(
                 *[

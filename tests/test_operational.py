@@ -15,6 +15,7 @@ from parley.operators import operational
 from parley.operators.cleaning import clean_messages
 from parley.operators.conversations import conversation_summary_per_order
 from parley.operators.landings import cleaned_landed_messages, parse_landings
+from parley.operators.quality import raw_data_quality_profile
 from parley.sources import files, inputs
 
 DAY = dt.timedelta(days=1)
@@ -169,3 +170,16 @@ def test_far_date_does_not_stall_the_anomalies(spark, small_dir):
     from parley.operators.timelines import message_volume_anomalies
 
     assert message_volume_anomalies(history.unionByName(far)).count() >= message_volume_anomalies(history).count()
+
+
+def test_column_profile_deals_rows_before_it_keeps_their_values(spark, capsys):
+    """Otherwise a task holds the distinct values of a whole file in memory."""
+    # Ids and times are made up; one order has most of the messages.
+    rows = [(None, 1, 1, None, True, 7, None, None, 2, f"2024-03-01T10:00:{k % 60:02}Z") for k in range(300)]
+    rows += [("Web Agent", k, 2, k, False, k, True, False, 2, "") for k in range(20)] + [(None,) * 10]
+    profile = raw_data_quality_profile(spark.createDataFrame(rows, schemas.RAW_MESSAGES))
+    found = {r.column_name: (r.rows, r.nulls, r.distinct_values) for r in profile.collect()}
+    columns = dict(zip(schemas.MESSAGE_COLUMNS, zip(*rows)))
+    assert found == {name: (321, values.count(None), len({*values} - {None})) for name, values in columns.items()}
+    profile.explain()
+    assert "REBALANCE_PARTITIONS" in capsys.readouterr().out

@@ -13,11 +13,18 @@ from parley.functions.roles import is_customer
 from parley.operators.conversations import summarize_orders
 from parley.operators.threads import first_message_by, merge_role_aggregates, response_delay, role_aggregates
 from parley.schemas import CONVERSATION_COLUMNS
-from parley.session import shared_dir
+from parley.session import run_dir, shared_dir
 
 FORECAST_WEEKS = 4
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read from there, so that several uses of them cost one computation."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def agent_first_reply_by_hour(threads: DataFrame) -> DataFrame:
     """Median first agent reply per weekday (1 is Monday) and hour at which the customer wrote first.
 
@@ -135,12 +142,12 @@ def orders_lookup_rejects(orders: DataFrame, lookup: DataFrame) -> DataFrame:
 def summary_change_feed(history: DataFrame, landed: DataFrame, orders: DataFrame) -> DataFrame:
     """Rows of the per-order summary that landed messages add or change, and the columns that differ.
 
-    Only orders with landed messages can change, so only those are summarised again.
+    Only orders with landed messages can change, so only those are summarised again. Both inputs are read once.
     """
-    new = landed.groupBy("orderId").agg(*role_aggregates())
+    new = _stored(landed.groupBy("orderId").agg(*role_aggregates()), "summary_change_feed")
     old = history.groupBy("orderId").agg(*role_aggregates())
     touched = new.select(F.col("orderId").alias("landed_order"))
-    old = old.join(touched, F.col("orderId").eqNullSafe(F.col("landed_order")), "left_semi")
+    old = _stored(old.join(touched, F.col("orderId").eqNullSafe(F.col("landed_order")), "left_semi"), "summary_change_feed")
     before = summarize_orders(old, orders)
     after = summarize_orders(merge_role_aggregates(old.unionByName(new), ["orderId"]), orders)
     earlier = before.select(F.struct("*").alias("before"))

@@ -183,3 +183,22 @@ def test_column_profile_deals_rows_before_it_keeps_their_values(spark, capsys):
     assert found == {name: (321, values.count(None), len({*values} - {None})) for name, values in columns.items()}
     profile.explain()
     assert "REBALANCE_PARTITIONS" in capsys.readouterr().out
+
+
+def read_counter(spark, rows):
+    """``rows``, and an accumulator of how many of them have been read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), read
+
+
+def test_change_feed_reads_each_message_once(spark, small_dir):
+    inputs_read = [clean_messages(inputs.read_messages(spark, small_dir)), cleaned_landed_messages(inputs.read_landings(spark, small_dir))]
+    (history, read), (landed, read_landed) = (read_counter(spark, rows.select(schemas.MESSAGE_COLUMNS)) for rows in inputs_read)
+    assert operational.summary_change_feed(history, landed, inputs.read_orders(spark, small_dir)).count() > 0
+    assert [read.value, read_landed.value] == [rows.count() for rows in inputs_read]

@@ -52,12 +52,9 @@ def processed_messages(spark: SparkSession, zones: Zones) -> DataFrame:
 
 def export_processed_csv(spark: SparkSession, zones: Zones) -> None:
     """CSV exports of the processed messages and orders tables."""
-    files.write_csv(
-        processed_messages(spark, zones), f"{zones.folder('processed')}/messages", files.PROCESSED_TIME_FORMAT
-    )
-    files.write_csv(
-        spark.table(zones.processed_orders), f"{zones.folder('processed')}/orders", files.PROCESSED_TIME_FORMAT
-    )
+    for name, rows in (("messages", processed_messages(spark, zones)), ("orders", spark.table(zones.processed_orders))):
+        path = f"{zones.folder('processed')}/{name}"
+        files.write_csv(rows, path, files.PROCESSED_TIME_FORMAT, compression=zones.archive_compression)
 
 
 def extract_and_clean(spark: SparkSession, raw_messages: DataFrame, raw_orders: DataFrame, zones: Zones) -> DataFrame:

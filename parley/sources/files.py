@@ -95,11 +95,11 @@ def csv_ready(df: DataFrame, time_format: str) -> DataFrame:
     return df.select(*[csv_text(f.name, f.dataType, time_format).alias(f.name) for f in df.schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, time_format: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(df: DataFrame, path: str, time_format: str, rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> None:
     """Replace ``path`` with a CSV export of ``df`` (see the module notes)."""
     # The writer quotes a line that begins with the comment character, so that is one no text has.
     writer = csv_ready(df, time_format).write.mode("overwrite").options(**CSV_OPTIONS).option("comment", "\u0001")
-    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path, compression=compression)
 
 
 def csv_field(value: Column) -> Column:

@@ -25,8 +25,8 @@ class Zones:
     """Where the zones live: a lake root and the three zone databases.
 
     ``prefix`` is prepended to the database names, so that several lakes can
-    share one catalog. ``archive_compression`` is the codec of the raw JSON copies,
-    such as ``gzip``.
+    share one catalog. ``archive_compression`` is the codec of the raw JSON copies
+    and the CSV exports, such as ``gzip``.
     """
 
     root: str

@@ -98,6 +98,14 @@ def test_raw_copies_of_the_lake_are_compressed(spark, small_dir):
     assert multiset(files.read_json(spark, folder, raw.schema).collect()) == multiset(raw.collect())
 
 
+def test_processed_exports_of_the_lake_are_compressed(spark, small_dir):
+    lines = jobs.processed_csv_export(spark, small_dir)
+    folder = f"{jobs.default_zones(spark).folder('processed')}"
+    for name in ("messages", "orders"):
+        assert glob.glob(f"{folder}/{name}/part-*.csv.gz") and not glob.glob(f"{folder}/{name}/part-*.csv")
+    assert lines.count() == inputs.read_messages(spark, small_dir).count()
+
+
 def test_summary_append_adds_rows_each_time(spark, scratch_dir):
     zones = zones_for(scratch_dir)
     create_zone_tables(spark, zones)

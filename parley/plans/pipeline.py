@@ -75,9 +75,8 @@ def extract_and_clean(spark: SparkSession, raw_messages: DataFrame, raw_orders:
 
 def export_summary_csv(spark: SparkSession, zones: Zones) -> None:
     """Overwrite the CSV export of the transformed summary table."""
-    files.write_csv(
-        spark.table(zones.summary_table), f"{zones.folder('transformed')}/conversations", files.SUMMARY_TIME_FORMAT
-    )
+    path = f"{zones.folder('transformed')}/conversations"
+    files.write_csv(spark.table(zones.summary_table), path, files.SUMMARY_TIME_FORMAT, compression=zones.archive_compression)
 
 
 def build_summary(spark: SparkSession, zones: Zones) -> DataFrame:

@@ -106,6 +106,14 @@ def test_processed_exports_of_the_lake_are_compressed(spark, small_dir):
     assert lines.count() == inputs.read_messages(spark, small_dir).count()
 
 
+def test_summary_exports_of_the_lake_are_compressed(spark, small_dir):
+    folder = f"{jobs.default_zones(spark).folder('transformed')}/conversations"
+    for job in (jobs.full_refresh_run, jobs.summary_csv_export):
+        rows = job(spark, small_dir).count()
+        assert glob.glob(f"{folder}/part-*.csv.gz") and not glob.glob(f"{folder}/part-*.csv")
+        assert files.read_csv_lines(spark, folder, CONVERSATION_COLUMNS).count() == rows
+
+
 def test_summary_append_adds_rows_each_time(spark, scratch_dir):
     zones = zones_for(scratch_dir)
     create_zone_tables(spark, zones)

@@ -260,7 +260,8 @@ def _fold_summary(
     """A summary table kept current: history first, then every landed batch.
 
     The history is merged once per ``root``. The orders feed is kept in the same buckets, so a batch reads only the
-    orders it touches. If the feed has changed since the last run, all buckets are published anew with its cities.
+    orders it touches. If the feed has changed since the last run, all buckets are published anew with its cities:
+    those that landed messages touch with their batch, the others once after it.
     """
     ensure_utc(spark)
     table = f"{root}/summary"
@@ -283,17 +284,31 @@ def _fold_summary(
     runs_schema = "run long, orders string"
     spark.createDataFrame([], runs_schema).write.mode("append").parquet(f"{root}/runs")
     last = spark.read.schema(runs_schema).parquet(f"{root}/runs").orderBy(F.desc("run")).first()
-    digest, everything = _digest(orders), list(range(buckets))
+    run, published = last or (-1, None)
+    digest, outdated = _digest(orders), set()
+
+    def note(run: int, feed: str | None) -> None:
+        spark.createDataFrame([(run, feed)], runs_schema).coalesce(1).write.mode("append").parquet(f"{root}/runs")
+
     if last is None:
         # Batch -1: a run that stops before it is noted below merges the history anew into the same slots.
-        state.write(facts_of(history), -1, everything)
-    if last is None or last.orders != digest:
+        state.write(facts_of(history), -1, list(range(buckets)))
+    if published != digest:
         known = orders.where(F.col("orderId").isNotNull()).withColumn("bucket", bucket_of(buckets, "orderId"))
         write_buckets(known.unionByName(spark.createDataFrame([(None, None, 0)], stored_orders)), f"{root}/orders/feed={digest}", "bucket")
-        publish(state.latest(everything), everything)
-        run = spark.createDataFrame([(last.run + 1 if last else 0, digest)], runs_schema)
-        run.coalesce(1).write.mode("append").parquet(f"{root}/runs")
-    fold_landings(spark, source, root, state, facts_of, merge, publish, files_per_batch)
+        # Until all buckets are published, none counts as current, so a run that stops in between is made good by the next one.
+        note(run + 1, None)
+        outdated.update(range(buckets))
+
+    def publish_batch(facts: DataFrame, touched: list[int]) -> None:
+        publish(facts, touched)
+        outdated.difference_update(touched)
+
+    fold_landings(spark, source, root, state, facts_of, merge, publish_batch, files_per_batch)
+    if outdated:
+        publish(state.latest(sorted(outdated)), sorted(outdated))
+    if published != digest:
+        note(run + 2, digest)
     return spark.read.schema(summary).parquet(table).drop("bucket")
 
 

@@ -183,6 +183,44 @@ def test_changed_orders_reach_all_rows(spark, small_dir, feed, scratch_dir):
     assert multiset(out.collect()) == multiset(expected.collect())
 
 
+@pytest.mark.parametrize("fold, rebuild", [(stream.summary_upsert_by_order, conversation_summary_per_order), (stream.incremental_summary, conversation_summary)])
+def test_first_run_publishes_each_bucket_once(spark, small_dir, feed, scratch_dir, monkeypatch, fold, rebuild):
+    table, _ = feed
+    one = landings.landed_json_scan(table).where("orderId is not null").orderBy("landing_id").limit(1).select("landing_id")
+    landed = table.join(one, "landing_id")
+    landed.coalesce(1).write.parquet(f"{scratch_dir}/in")
+    history, orders = clean_messages(inputs.read_messages(spark, small_dir)), inputs.read_orders(spark, small_dir)
+    published, write = [], stream.write_buckets
+
+    def noted(rows, path, *folders):
+        if path.endswith("/summary"):
+            published.extend(row.bucket for row in rows.select("bucket").distinct().collect())
+        write(rows, path, *folders)
+
+    monkeypatch.setattr(stream, "write_buckets", noted)
+    out = fold(spark, history, orders, f"{scratch_dir}/in", f"{scratch_dir}/sum", buckets=3)
+    assert sorted(published) == [0, 1, 2]
+    messages = history.unionByName(landings.cleaned_landed_messages(landed).select(history.columns))
+    assert multiset(out.collect()) == multiset(rebuild(messages, orders).collect())
+
+
+def test_interrupted_run_is_made_good(spark, small_dir, feed, scratch_dir, monkeypatch):
+    table, _ = feed
+    table.limit(20).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    history, orders = clean_messages(inputs.read_messages(spark, small_dir)), inputs.read_orders(spark, small_dir)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stream, "fold_landings", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            stream.summary_upsert_by_order(spark, history, orders, f"{scratch_dir}/in", f"{scratch_dir}/up", buckets=3)
+    out = stream.summary_upsert_by_order(spark, history, orders, f"{scratch_dir}/in", f"{scratch_dir}/up", buckets=3)
+    landed = landings.cleaned_landed_messages(table.limit(20)).select(history.columns)
+    assert multiset(out.collect()) == multiset(conversation_summary_per_order(history.unionByName(landed), orders).collect())
+
+
 def test_replayed_batch_starts_from_the_same_state(spark, scratch_dir):
     schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("bucket", T.IntegerType())])
     state = BucketState(spark, f"{scratch_dir}/state", schema)

@@ -160,11 +160,11 @@ def fold_landings(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_landings(batch).persist()
+        # Parsing the records once for each use is faster than keeping them with their payloads.
+        parsed = parse_landings(batch)
         write_batch(quarantined(parsed), f"{root}/quarantine", batch_id)
         messages = clean_messages(parsed.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS))
         absorb(facts_of(messages), batch_id)
-        parsed.unpersist()
 
     def absorb(facts: DataFrame, batch_id: int) -> None:
         facts = facts.select(state.columns).persist()

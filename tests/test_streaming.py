@@ -221,6 +221,16 @@ def test_interrupted_run_is_made_good(spark, small_dir, feed, scratch_dir, monke
     assert multiset(out.collect()) == multiset(conversation_summary_per_order(history.unionByName(landed), orders).collect())
 
 
+def test_landed_payloads_are_not_cached(spark, small_dir, feed, scratch_dir, monkeypatch):
+    table, _ = feed
+    table.limit(20).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    history, orders = clean_messages(inputs.read_messages(spark, small_dir)), inputs.read_orders(spark, small_dir)
+    cached, persist = [], type(history).persist
+    monkeypatch.setattr(type(history), "persist", lambda rows, *level: cached.extend(rows.columns) or persist(rows, *level))
+    stream.incremental_summary(spark, history, orders, f"{scratch_dir}/in", f"{scratch_dir}/sum", buckets=2)
+    assert "payload" not in cached
+
+
 def test_replayed_batch_starts_from_the_same_state(spark, scratch_dir):
     schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("bucket", T.IntegerType())])
     state = BucketState(spark, f"{scratch_dir}/state", schema)

@@ -77,14 +77,13 @@ def summary_versions(
         spark.createDataFrame([(day, *counts, touched, number, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_landings(batch).withColumn("landed_on", F.to_date("landed_at")).persist()
-        valid = parsed.where(F.col("reason").isNull())
+        dated = batch.withColumn("landed_on", F.to_date("landed_at"))
+        valid = parse_landings(dated).where(F.col("reason").isNull())
         messages = with_repaired_time(valid.select("landed_on", *MESSAGE_COLUMNS), "messageSentTime", "messageSentTime")
         # A row without facts for each date, so that a date with invalid records only has a version too.
-        dates = parsed.select("landed_on").distinct().withColumn("valid", F.lit(False))
+        dates = dated.select("landed_on").distinct().withColumn("valid", F.lit(False))
         write_batch(facts_of(messages, "landed_on").withColumn("valid", F.lit(True)).unionByName(dates, allowMissingColumns=True), f"{root}/landed", batch_id)
-        first = parsed.agg(F.min("landed_on")).first()[0]
-        parsed.unpersist()
+        first = dated.agg(F.min("landed_on")).first()[0]
         if first is None:
             return
         landed = spark.read.schema(landed_schema).parquet(f"{root}/landed")

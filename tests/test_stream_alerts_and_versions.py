@@ -88,3 +88,14 @@ def test_versions_are_whole_summaries_of_their_day(spark, small_dir, feed, scrat
         touched = landed.where(F.to_date("landed_at") == F.lit(day)).select("orderId").distinct().count()
         assert log[day] == (len(rows), sum(r.resolved for r in rows), sum(r.num_messages_agent for r in rows), sum(r.num_messages_customer for r in rows), touched)
     assert versions.read_version(spark, root, dt.date(2020, 1, 1)).count() == conversation_summary_per_order(history, orders).count()
+
+
+def test_versions_do_not_cache_landed_payloads(spark, small_dir, feed, scratch_dir, monkeypatch):
+    _, paths = feed
+    history, orders = clean_messages(inputs.read_messages(spark, small_dir)), inputs.read_orders(spark, small_dir)
+    os.mkdir(f"{scratch_dir}/in")
+    land(paths[:1], f"{scratch_dir}/in", 0)
+    cached, persist = [], type(history).persist
+    monkeypatch.setattr(type(history), "persist", lambda rows, *level: cached.extend(rows.columns) or persist(rows, *level))
+    assert not versions.summary_versions(spark, history, orders, f"{scratch_dir}/in", f"{scratch_dir}/out").isEmpty()
+    assert "payload" not in cached
